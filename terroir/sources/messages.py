@@ -29,15 +29,22 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def read_message_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """The message folder as an unbounded stream.
 
     Every delivered message is a row: repeats, redeliveries, malformed and
     null values are all kept. Progress lives in the query's checkpoint, so a
-    restarted query neither loses nor repeats a file.
+    restarted query neither loses nor repeats a file. ``file_pattern`` keeps
+    only matching file names (``pathGlobFilter``).
     """
     reader = spark.readStream
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "parquet":
