@@ -25,11 +25,15 @@ from terroir.functions.units import ALLOWED_UNITS, is_allowed_unit, normalise_un
 
 DEFAULT_N = 30
 
-NEWEST_FIRST = [
-    F.col("date").desc_nulls_last(),
-    F.col("local_time").desc_nulls_last(),
-    F.col("id").desc_nulls_last(),
-]
+
+
+def newest_first() -> list[Column]:
+    """Sort order of the lookups: date, local_time, id, all descending, nulls last."""
+    return [
+        F.col("date").desc_nulls_last(),
+        F.col("local_time").desc_nulls_last(),
+        F.col("id").desc_nulls_last(),
+    ]
 
 # Arguments each lookup route needs, in the order the service checks them.
 ROUTE_ARGUMENTS = {
@@ -99,7 +103,7 @@ def match(
 
 def latest_rows(rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """The ``n`` newest rows (a distributed top-k: each task keeps its own ``n``)."""
-    return rows.orderBy(*NEWEST_FIRST).limit(n)
+    return rows.orderBy(*newest_first()).limit(n)
 
 
 def latest_rows_per_site(rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
@@ -108,7 +112,7 @@ def latest_rows_per_site(rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     The rank filter becomes a per-task group limit before the shuffle, so a
     busy site sends at most ``n`` rows per task.
     """
-    w = Window.partitionBy("site_id").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("site_id").orderBy(*newest_first())
     ranked = rows.where(F.col("site_id").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select("rank", *rows.columns)
 
@@ -254,7 +258,7 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
             part = part.where(F.col("probe_id").isNotNull())
         if level == 3:
             part = part.where(F.col("__unit").isin(*ALLOWED_UNITS))
-        w = Window.partitionBy(*keys, "__day").orderBy(*NEWEST_FIRST)
+        w = Window.partitionBy(*keys, "__day").orderBy(*newest_first())
         day_top = part.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
         calendar = (
             day_top.groupBy(*keys, "__day")
@@ -283,7 +287,7 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
         answers.append(cand.select("request_id", *keep))
 
     allc = answers[0].unionByName(answers[1]).unionByName(answers[2])
-    wr = Window.partitionBy("request_id").orderBy(*NEWEST_FIRST)
+    wr = Window.partitionBy("request_id").orderBy(*newest_first())
     ranked = allc.withColumn("rank", F.row_number().over(wr)).where(F.col("rank") <= n)
     return ranked.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id", "site_id", "probe_id", "date",
