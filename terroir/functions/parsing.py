@@ -60,36 +60,37 @@ def local_time_parts(text: Column | str) -> Column:
     ``event_time`` (TIMESTAMP_NTZ) and ``wall_micros`` (microseconds since
     1970-01-01 00:00 on the same wall clock). All four are null when the text
     is not a valid ISO time naming a real calendar time.
+
+    One regular expression checks the shape; the fixed-width fields are then
+    cut out by position, and only the fraction needs a second match.
     """
     t = _col(text)
     ok = t.rlike(LOCAL_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LOCAL_TIME_PATTERN, i)
-
-    frac = part(8)
-    frac6 = F.rpad(frac, 6, "0")
-    hh, mi, ss = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-MM-dd")
+    date_text = F.substring(t, 1, 10)
+    hh = F.substring(t, 12, 2).try_cast("int")
+    mi = F.substring(t, 15, 2).try_cast("int")
+    ss = F.substring(t, 18, 2).try_cast("int")
+    frac = F.regexp_extract(t, r"^.{19}\.([0-9]{1,6})", 1)
+    frac_micros = F.coalesce(F.rpad(frac, 6, "0").try_cast("long"), F.lit(0).cast("long"))
+    day = F.try_to_date(date_text, "yyyy-MM-dd")
     valid = ok & day.isNotNull() & (hh < 24) & (mi < 60) & (ss < 60)
-    frac_micros = F.when(frac == "", F.lit(0).cast("long")).otherwise(frac6.cast("long"))
-    micros_of_day = (
-        (hh.cast("long") * 3600 + mi * 60 + ss) * 1_000_000
-        + frac_micros
-    )
-    wall = F.unix_date(day).cast("long") * MICROS_PER_DAY + micros_of_day
+    micros_of_day = (hh.cast("long") * 3600 + mi * 60 + ss) * 1_000_000 + frac_micros
     sec = ((ss.cast("long") * 1_000_000 + frac_micros).cast("decimal(14,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
     time_text = F.concat(
-        F.concat_ws(":", part(4), part(5), part(6)),
-        F.when(frac.rlike("[1-9]"), F.concat(F.lit("."), frac6)).otherwise(F.lit("")),
+        F.substring(t, 12, 8),
+        F.when(frac.rlike("[1-9]"), F.concat(F.lit("."), F.rpad(frac, 6, "0"))).otherwise(F.lit("")),
+    )
+    event_time = F.try_make_timestamp_ntz(
+        F.substring(t, 1, 4).try_cast("int"), F.substring(t, 6, 2).try_cast("int"),
+        F.substring(t, 9, 2).try_cast("int"), hh, mi, sec,
     )
     return F.when(
         valid,
         F.struct(
-            F.date_format(day, "yyyy-MM-dd").alias("date"),
+            date_text.alias("date"),
             time_text.alias("time"),
-            F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hh, mi, sec).alias("event_time"),
-            wall.alias("wall_micros"),
+            event_time.alias("event_time"),
+            (F.unix_date(day).cast("long") * MICROS_PER_DAY + micros_of_day).alias("wall_micros"),
         ),
     )
 

@@ -79,11 +79,13 @@ def attach_site_aggregates(rows: DataFrame, partition: list[str] | None = None)
 
     Written as a window over (site_id, local_time) rather than a join back
     to a grouped copy, so it needs no extra pass over the input; a row with
-    a null site or time gets null aggregates. ``partition`` names extra key
-    columns that are functions of (site_id, local_time), such as the
-    depletion rate's bucket keys, so the window reuses that shuffle.
+    a null site or time gets null aggregates. ``partition`` may name key
+    columns that identify the site and are functions of (site_id,
+    local_time), such as the depletion rate's bucket keys; the window is
+    then keyed by them and ``local_time`` and reuses that shuffle and sort.
     """
-    w = Window.partitionBy(*(partition or []), "site_id", "local_time")
+    keys = [*partition, "local_time"] if partition else ["site_id", "local_time"]
+    w = Window.partitionBy(*keys)
     keyed = F.col("site_id").isNotNull() & F.col("local_time").isNotNull()
     d = rows.withColumn("__dec", exact_decimal("soil_value", VALUE_SCALE))
     v = F.col("v") if "v" in rows.columns else numeric_value("soil_value")

@@ -62,7 +62,10 @@ def lagged_difference(
     w = Window.partitionBy(*part).orderBy(*sort)
     d = d.withColumn("__prev", F.lag(F.struct(F.col(value).alias("v")), 1).over(w))
 
-    # Last row of every bucket, then the previous bucket's last row.
+    # The last row of every bucket, grouped with a map-side partial
+    # aggregate (each task ships one row per bucket), then the previous
+    # bucket's last row by a window over this small table. This branch
+    # reads only the ordering and value columns.
     last = d.groupBy(*part).agg(
         F.max_by(F.struct(F.col(value).alias("v")), F.struct(*[F.col(c) for c in [*order, *tiebreak]])).alias("__last")
     )

@@ -20,21 +20,17 @@ BATCH_COLUMN = "batch_id"
 VIEW_NAME = "sensor_data"
 
 
-def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column, cluster: bool = False) -> None:
+def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column) -> None:
     """Append ``rows`` as batch ``batch_id``; the table is created if absent.
 
     ``batch_id`` is a literal for one batch or a column giving each row's
-    batch. Columns are written by name. With ``cluster`` the rows are range
-    partitioned on (date, site_id, local_time) first, so a large load writes
-    few files per date, each covering a narrow range of sites, and a busy
-    date is still split across tasks.
+    batch. Columns are written by name. Rows are rebalanced on ``date``
+    first (adaptive execution splits a large date across tasks and packs
+    small ones together), so each date gets a few files sized by its data
+    rather than one file per task.
     """
     bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
-    out = rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN))
-    if cluster:
-        out = out.repartitionByRange("date", "site_id", "local_time").sortWithinPartitions(
-            "date", BATCH_COLUMN, "site_id", "probe_id", "local_time"
-        )
+    out = _clustered(rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN)), BATCH_COLUMN)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,17 +39,19 @@ def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column, clust
     )
 
 
+def _clustered(rows: DataFrame, *first: str) -> DataFrame:
+    # Files sorted by site then time let Parquet row-group statistics skip
+    # most of a date's files for a one-site lookup.
+    return rows.hint("rebalance", "date").sortWithinPartitions("date", *first, "site_id", "probe_id", "local_time")
+
+
 def write_sensor_table(rows: DataFrame, path: str) -> None:
     """Write a full load of sensor rows as a new table, partitioned by date.
 
-    Rows are range partitioned on (date, site_id, local_time) and sorted, so
-    each date holds a few files covering narrow ranges of sites (row groups
-    then skip by ``site_id``) and a busy date is still split across tasks.
-    Fails if the table exists.
+    Rows are rebalanced on date and sorted by site and time within each
+    file, as ``append_sensor_data`` does. Fails if the table exists.
     """
-    out = rows.select(*SENSOR_TABLE_COLUMNS).repartitionByRange("date", "site_id", "local_time")
-    out = out.sortWithinPartitions("date", "site_id", "probe_id", "local_time")
-    out.write.mode("errorifexists").partitionBy("date").parquet(path)
+    _clustered(rows.select(*SENSOR_TABLE_COLUMNS)).write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 def read_sensor_table(spark: SparkSession, path: str) -> DataFrame:
