@@ -28,11 +28,18 @@ DEFAULT_N = 30
 
 
 def newest_first() -> list[Column]:
-    """Sort order of the lookups: date, local_time, id, all descending, nulls last."""
+    """Sort order of the lookups: date, local_time, id, all descending, nulls last.
+
+    Rows equal in those three are copies of one reading; the value and the
+    depletion rate (which differs between a reading and its redelivered
+    copy) break the tie, so results do not depend on task order.
+    """
     return [
         F.col("date").desc_nulls_last(),
         F.col("local_time").desc_nulls_last(),
         F.col("id").desc_nulls_last(),
+        F.col("soil_value").desc_nulls_last(),
+        F.col("soil_moisture_depletion_rate").desc_nulls_last(),
     ]
 
 # Arguments each lookup route needs, in the order the service checks them.
@@ -244,7 +251,8 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
         lo.alias("__lo"), hi.alias("__hi"),
     ).where(F.col("__lo") <= F.col("__hi"))
 
-    keep = ["id", "site_id", "probe_id", "date", "local_time", "unit", "soil_value", "soil_moisture_content"]
+    keep = ["id", "site_id", "probe_id", "date", "local_time", "unit", "soil_value", "soil_moisture_content",
+            "soil_moisture_depletion_rate"]
     base = rows.where(F.col("site_id").isNotNull()).select(
         *keep, normalise_unit("unit").alias("__unit"),
         F.coalesce(_day(F.col("date")), F.lit(_NULL_DAY)).alias("__day"),
@@ -261,8 +269,8 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
         w = Window.partitionBy(*keys, "__day").orderBy(*newest_first())
         day_top = part.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
         calendar = (
-            day_top.groupBy(*keys, "__day")
-            .agg(F.count(F.lit(1)).alias("__cnt"))
+            part.groupBy(*keys, "__day")
+            .agg(F.least(F.count(F.lit(1)), F.lit(n)).alias("__cnt"))
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct("__day", "__cnt")), asc=False).alias("__days"))
         )

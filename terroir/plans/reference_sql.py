@@ -352,3 +352,139 @@ SELECT r.id, r.site_id, r.local_time, r.date, d.temperature_2m_mean, d.precipita
 FROM (SELECT id, site_id, local_time, {_split('local_time')} FROM soil_readings) r
 LEFT JOIN ({BUILD_WEATHER_DIMENSION}) d ON r.date = d.date
 """
+
+# Lookups -----------------------------------------------------------------
+
+_NEWEST = (
+    "date DESC NULLS LAST, local_time DESC NULLS LAST, id DESC NULLS LAST, soil_value DESC NULLS LAST, "
+    "soil_moisture_depletion_rate DESC NULLS LAST"
+)
+
+# The example request the single lookups answer: the demonstration farm's
+# first probe, mid-March 2024, volumetric water content.
+_SITE, _PROBE, _DAY, _START, _END, _UNIT = "10001", "3000000", "2024-03-15", "2024-03-01", "2024-03-31", "%VWC"
+
+
+def _lookup(where: str) -> str:
+    return f"SELECT * FROM {_ROWS} WHERE {where} ORDER BY {_NEWEST} LIMIT 30"
+
+
+_UNIT_MATCH = f"replace(unit, '{_MU}', '{_MICRO}') = replace('{_UNIT}', '{_MU}', '{_MICRO}')"
+
+LATEST_ROWS = f"SELECT * FROM {_ROWS} ORDER BY {_NEWEST} LIMIT 30"
+BY_SITE = _lookup(f"site_id = '{_SITE}'")
+BY_SITE_PROBE = _lookup(f"site_id = '{_SITE}' AND probe_id = '{_PROBE}'")
+BY_SITE_DATE = _lookup(f"site_id = '{_SITE}' AND date = DATE '{_DAY}'")
+BY_SITE_RANGE = _lookup(f"site_id = '{_SITE}' AND date BETWEEN DATE '{_START}' AND DATE '{_END}'")
+BY_SITE_PROBE_DATE = _lookup(f"site_id = '{_SITE}' AND probe_id = '{_PROBE}' AND date = DATE '{_DAY}'")
+BY_SITE_PROBE_RANGE = _lookup(
+    f"site_id = '{_SITE}' AND probe_id = '{_PROBE}' AND date BETWEEN DATE '{_START}' AND DATE '{_END}'"
+)
+BY_SITE_PROBE_DATE_UNIT = _lookup(
+    f"site_id = '{_SITE}' AND probe_id = '{_PROBE}' AND date = DATE '{_DAY}' AND {_UNIT_MATCH}"
+)
+BY_SITE_PROBE_UNIT_RANGE = _lookup(
+    f"site_id = '{_SITE}' AND probe_id = '{_PROBE}' AND {_UNIT_MATCH} "
+    f"AND date BETWEEN DATE '{_START}' AND DATE '{_END}'"
+)
+
+LATEST_ROWS_PER_SITE = f"""
+SELECT * EXCLUDE (rk), CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY {_NEWEST}) AS rk FROM {_ROWS} WHERE site_id IS NOT NULL
+) WHERE rk <= 30
+"""
+
+ANSWER_LOOKUP_REQUESTS = f"""
+WITH ok AS (
+  SELECT q.* FROM lookup_requests q ANTI JOIN ({REJECT_LOOKUP_REQUESTS}) r ON q.request_id = r.request_id
+), m AS (
+  SELECT q.request_id, s.* FROM ok q JOIN {_ROWS} s ON s.site_id = q.site_id
+  WHERE (q.route NOT LIKE 'site_probe%' OR s.probe_id = q.probe_id)
+    AND (q.route NOT IN ('site_date', 'site_probe_date', 'site_probe_date_unit') OR s.date = TRY_CAST(q.date AS DATE))
+    AND (q.route NOT IN ('site_range', 'site_probe_range', 'site_probe_unit_range')
+         OR s.date BETWEEN TRY_CAST(q.start_date AS DATE) AND TRY_CAST(q.end_date AS DATE))
+    AND (q.route NOT IN ('site_probe_date_unit', 'site_probe_unit_range')
+         OR replace(s.unit, '{_MU}', '{_MICRO}') = replace(q.unit, '{_MU}', '{_MICRO}'))
+)
+SELECT request_id, CAST(rk AS INTEGER) AS rank, id, site_id, probe_id, date, local_time, unit, soil_value,
+  soil_moisture_content
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {_NEWEST}) AS rk FROM m) WHERE rk <= 30
+"""
+
+# Envelopes ----------------------------------------------------------------
+
+_OBJECT = "(value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT')"
+_SENSOR11 = ("local_time", "site_name", "site_id", "id", "probe_id", "probe_measure", "soil_value", "unit",
+             "json_featuretype", "date", "time")
+
+
+def _weather_members(prefix: str, src: str, daily: tuple[str, ...]) -> list[str]:
+    types = dict(_W_DAILY)
+    types["time"] = "VARCHAR"
+    out = []
+    for n, t in _W_META:
+        if t is None:
+            out.append(f"json_extract_string({src}, '{prefix}.{n}') AS {n}")
+        else:
+            out.append(f"TRY_CAST(json_extract({src}, '{prefix}.{n}') AS {t}) AS {n}")
+    out += [f"json_extract_string({src}, '{prefix}.daily_units.{n}') AS daily_units_{n}" for n in daily]
+    out += [
+        f"CASE WHEN json_type({src}, '{prefix}.daily.{n}') = 'ARRAY' "
+        f"THEN TRY_CAST(json_extract({src}, '{prefix}.daily.{n}') AS {types[n]}[]) END AS daily_{n}"
+        for n in daily
+    ]
+    return out
+
+
+PARSE_ENVELOPE = (
+    "WITH m AS MATERIALIZED (SELECT row_number() OVER () AS rn, * FROM sensor_messages), "
+    "o AS (SELECT rn, "
+    + ", ".join(f"json_extract_string(value, '$.sensor_data.{c}') AS {c}" for c in _SENSOR11)
+    + ", "
+    + ", ".join(_weather_members("$.weather_data", "value", _DAILY4))
+    + f" FROM m WHERE {_OBJECT}) "
+    "SELECT m.received_at, "
+    + ", ".join(f"o.{c}" for c in _SENSOR11)
+    + ", "
+    + ", ".join(f"o.{e.rsplit(' AS ', 1)[1]}" for e in _weather_members("$.weather_data", "value", _DAILY4))
+    + f", CASE WHEN m.value IS NOT NULL AND o.rn IS NULL THEN m.value END AS _corrupt_record "
+    "FROM m LEFT JOIN o ON m.rn = o.rn"
+)
+
+FLATTEN_ENVELOPE = (
+    "SELECT "
+    + ", ".join(
+        f"json_extract_string(value, '$.sensor_data.{c}') AS {c}"
+        for c in ("site_id", "local_time", "site_name", "id", "probe_id", "probe_measure", "soil_value", "unit",
+                  "json_featuretype", "date", "time")
+    )
+    + ", "
+    + ", ".join(_weather_members("$.weather_data", "value", _DAILY4))
+    + f" FROM sensor_messages WHERE {_OBJECT}"
+)
+
+_ALL_DAILY = ("time", "weather_code", "temperature_2m_mean", "precipitation_sum", "wind_speed_10m_max",
+              "et0_fao_evapotranspiration")
+
+_BEST_CALL = f"""
+SELECT date, body FROM weather_responses WHERE {_SUCCESS}
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY requested_at DESC, fetch_id DESC) = 1
+"""
+
+FETCH_WEATHER = f"""
+WITH keys AS (
+  SELECT DISTINCT date FROM (SELECT {_split('local_time')} FROM soil_readings) WHERE date IS NOT NULL
+)
+SELECT k.date, {', '.join(_weather_members('$', 'b.body', _ALL_DAILY))}
+FROM keys k LEFT JOIN ({_BEST_CALL}) b ON k.date = b.date
+"""
+
+# Every reading with its wall-clock date and time and its day's full weather.
+INGEST_READINGS = f"""
+WITH r AS (SELECT *, {_split('local_time')} FROM soil_readings)
+SELECT r.local_time, r.site_name, r.site_id, r.id, r.probe_id, r.probe_measure, r.soil_value, r.unit,
+  r.json_featuretype, r.date, r.time, {', '.join(_weather_members('$', 'b.body', _ALL_DAILY))}
+FROM r LEFT JOIN ({_BEST_CALL}) b ON r.date = b.date
+"""
+
+READ_MESSAGE_STREAM = "SELECT received_at, topic, value FROM sensor_messages"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from terroir.plans import ingest, insights, reference_sql as sql, serve, transform
+from terroir.plans import ingest, insights, reference_sql as sql, serve, streams, transform
 from tests.compare import difference
 from tests.conftest import data_dir
 
@@ -39,6 +39,29 @@ CASES = {
     "site_daily_water_balance": insights.site_daily_water_balance,
     "reject_lookup_requests": serve.reject_lookup_requests,
     "tumbling_windows": transform.tumbling_windows,
+    "fetch_weather": ingest.fetch_weather,
+    "parse_envelope": transform.parse_envelope,
+    "flatten_envelope": transform.flatten_envelope,
+    "ingest_readings": ingest.ingest_readings,
+    "latest_rows": serve.latest_rows,
+    "latest_rows_per_site": serve.latest_rows_per_site,
+    "by_site": serve.by_site,
+    "by_site_probe": serve.by_site_probe,
+    "by_site_date": serve.by_site_date,
+    "by_site_range": serve.by_site_range,
+    "by_site_probe_date": serve.by_site_probe_date,
+    "by_site_probe_range": serve.by_site_probe_range,
+    "by_site_probe_date_unit": serve.by_site_probe_date_unit,
+    "by_site_probe_unit_range": serve.by_site_probe_unit_range,
+    "answer_lookup_requests": serve.answer_lookup_requests,
+}
+
+# Streaming jobs whose drained result equals a batch query's reference SQL.
+STREAM_CASES = {
+    "read_message_stream": (streams.read_message_stream, sql.READ_MESSAGE_STREAM),
+    "stream_alerts": (streams.stream_alerts, sql.ALERTS),
+    "stream_ingest_readings": (streams.stream_ingest_readings, sql.INGEST_READINGS),
+    "append_sensor_data": (transform.append_sensor_data, sql.BUILD_SENSOR_DATA),
 }
 
 
@@ -49,3 +72,12 @@ def test_query_matches_reference_sql(spark, name, folder):
     only_spark, only_sql, n_spark, n_sql = difference(CASES[name](spark, d), d, getattr(sql, name.upper()))
     assert n_spark == n_sql
     assert not only_spark and not only_sql, (only_spark, only_sql)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_matches_reference_sql(spark, name):
+    d = data_dir("sf0.001")
+    job, text = STREAM_CASES[name]
+    only_spark, only_sql, n_spark, n_sql = difference(job(spark, d), d, text)
+    assert n_spark == n_sql
+    assert not only_spark and not only_sql, (only_spark, only_sql)
