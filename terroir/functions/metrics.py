@@ -34,9 +34,16 @@ def soil_moisture_deficit(v: Column, field_capacity: float = FIELD_CAPACITY) ->
     return F.lit(float(field_capacity)) - v
 
 
-def growing_degree_days(temperature: Column, base_temperature: float = BASE_TEMPERATURE) -> Column:
-    """Daily mean temperature minus the base; not floored, not accumulated."""
-    return temperature - F.lit(float(base_temperature))
+def growing_degree_days(
+    temperature: Column, base_temperature: float = BASE_TEMPERATURE, clamp: bool = False
+) -> Column:
+    """Daily mean temperature minus the base; not accumulated.
+
+    Negative on cold days unless ``clamp``, which floors at zero while a
+    missing temperature stays null.
+    """
+    gdd = temperature - F.lit(float(base_temperature))
+    return F.when(gdd.isNotNull(), F.greatest(gdd, F.lit(0.0))) if clamp else gdd
 
 
 def water_stress_index(v: Column, field_capacity: float = FIELD_CAPACITY) -> Column:

@@ -44,16 +44,26 @@ def with_row_metrics(
     flat: DataFrame,
     field_capacity: float = m.FIELD_CAPACITY,
     base_temperature: float = m.BASE_TEMPERATURE,
+    clamp_gdd: bool = False,
+    moisture_only: bool = False,
 ) -> DataFrame:
-    """Add ``v`` and the five per-row metrics that need no other row."""
+    """Add ``v`` and the five per-row metrics that need no other row.
+
+    By default the deficit and stress index use the value whatever its unit.
+    With ``moisture_only`` they use soil moisture (null on other units), and
+    so do the depletion rate and per-instant mean computed from ``v`` later.
+    """
     v = numeric_value("soil_value")
     d = flat.withColumn("v", v)
+    moisture = m.soil_moisture_content(F.col("unit"), F.col("v"))
+    if moisture_only:
+        d = d.withColumn("v", moisture)
     return d.withColumns(
         {
-            "soil_moisture_content": m.soil_moisture_content(F.col("unit"), F.col("v")),
-            "soil_salinity": m.soil_salinity(F.col("unit"), F.col("v")),
+            "soil_moisture_content": moisture if not moisture_only else F.col("v"),
+            "soil_salinity": m.soil_salinity(F.col("unit"), numeric_value("soil_value")),
             "soil_moisture_deficit": m.soil_moisture_deficit(F.col("v"), field_capacity),
-            "GDD": m.growing_degree_days(F.col("daily_temperature_2m_mean"), base_temperature),
+            "GDD": m.growing_degree_days(F.col("daily_temperature_2m_mean"), base_temperature, clamp_gdd),
             "water_stress_index": m.water_stress_index(F.col("v"), field_capacity),
         }
     )
@@ -74,7 +84,9 @@ def site_instant_aggregates(flat: DataFrame) -> DataFrame:
     )
 
 
-def attach_site_aggregates(rows: DataFrame, partition: list[str] | None = None) -> DataFrame:
+def attach_site_aggregates(
+    rows: DataFrame, partition: list[str] | None = None, moisture_only: bool = False
+) -> DataFrame:
     """Copy the per-site, per-instant aggregates onto every row.
 
     Written as a window over (site_id, local_time) rather than a join back
@@ -87,8 +99,9 @@ def attach_site_aggregates(rows: DataFrame, partition: list[str] | None = None)
     keys = [*partition, "local_time"] if partition else ["site_id", "local_time"]
     w = Window.partitionBy(*keys)
     keyed = F.col("site_id").isNotNull() & F.col("local_time").isNotNull()
-    d = rows.withColumn("__dec", exact_decimal("soil_value", VALUE_SCALE))
     v = F.col("v") if "v" in rows.columns else numeric_value("soil_value")
+    dec = exact_decimal("soil_value", VALUE_SCALE)
+    d = rows.withColumn("__dec", F.when(v.isNotNull(), dec) if moisture_only else dec)
     dcount, vcount = F.count("__dec").over(w), F.count(v).over(w)
     mean = F.when(
         dcount == vcount, F.try_divide(F.try_sum("__dec").over(w).cast("double"), dcount.cast("double"))
@@ -138,12 +151,14 @@ def transform_rows(
     flat: DataFrame,
     field_capacity: float = m.FIELD_CAPACITY,
     base_temperature: float = m.BASE_TEMPERATURE,
+    clamp_gdd: bool = False,
+    moisture_only: bool = False,
 ) -> DataFrame:
     """Flattened envelopes to sensor rows (35 columns, in order)."""
     d = daily_scalars(flat).withColumn("date", calendar_date("date"))
-    d = with_row_metrics(d, field_capacity, base_temperature)
+    d = with_row_metrics(d, field_capacity, base_temperature, clamp_gdd, moisture_only)
     d = with_depletion_rate(d, keep_partition=True)
-    d = attach_site_aggregates(d, partition=partition_columns(("site_id",)))
+    d = attach_site_aggregates(d, partition=partition_columns(("site_id",)), moisture_only=moisture_only)
     return d.select(*SENSOR_TABLE_COLUMNS)
 
 
@@ -151,10 +166,15 @@ def build_sensor_data(
     messages: DataFrame,
     field_capacity: float = m.FIELD_CAPACITY,
     base_temperature: float = m.BASE_TEMPERATURE,
+    clamp_gdd: bool = False,
+    moisture_only: bool = False,
 ) -> DataFrame:
     """The transform: messages to the sensor table's rows.
 
     Messages that are not JSON objects are left out; every other message is
     a row, repeats included. Window and group metrics see the whole input.
+    ``clamp_gdd`` floors growing degree days at zero; ``moisture_only``
+    restricts the value-based metrics to moisture readings. Both are off by
+    default, which keeps the metrics as the deployment defines them.
     """
-    return transform_rows(flatten_envelope(messages), field_capacity, base_temperature)
+    return transform_rows(flatten_envelope(messages), field_capacity, base_temperature, clamp_gdd, moisture_only)

@@ -111,9 +111,12 @@ _ORDER = "local_time ASC NULLS FIRST, id ASC NULLS FIRST, soil_value ASC NULLS F
 _MICRO = "µ"
 _MU = "μ"
 
-# The 35-column sensor rows of every message that is a JSON object.
-BUILD_SENSOR_DATA = f"""
-WITH flat AS ({_FLAT_SCALARS}),
+
+
+def _build(flat_sql: str) -> str:
+    """The 35-column sensor rows of a flattened envelope relation."""
+    return f"""
+WITH flat AS ({flat_sql}),
 r AS (
   SELECT *, {_value('soil_value')} AS v, {_decimal('soil_value')} AS dec FROM flat
 ),
@@ -146,6 +149,10 @@ SELECT site_id, local_time, site_name, id, probe_id, probe_measure, soil_value,
 FROM w
 """
 
+
+# The 35-column sensor rows of every message that is a JSON object.
+BUILD_SENSOR_DATA = _build(_FLAT_SCALARS)
+
 READ_READINGS = "SELECT * FROM soil_readings"
 
 SPLIT_LOCAL_TIME = f"SELECT id, local_time, {_split('local_time')} FROM soil_readings"
@@ -488,3 +495,74 @@ FROM r LEFT JOIN ({_BEST_CALL}) b ON r.date = b.date
 """
 
 READ_MESSAGE_STREAM = "SELECT received_at, topic, value FROM sensor_messages"
+
+
+# The transform applied to the ingest's envelopes instead of the messages.
+READINGS_TO_SENSOR_DATA = _build(
+    "SELECT site_id, local_time, site_name, id, probe_id, probe_measure, soil_value, unit, json_featuretype, "
+    "date, time, latitude, longitude, generationtime_ms, utc_offset_seconds, timezone, timezone_abbreviation, "
+    "elevation, daily_units_time, daily_units_temperature_2m_mean, daily_units_precipitation_sum, "
+    "daily_units_et0_fao_evapotranspiration, CAST(to_json(daily_time) AS VARCHAR) AS daily_time, "
+    "daily_temperature_2m_mean[1] AS daily_temperature_2m_mean, daily_precipitation_sum[1] AS daily_precipitation_sum, "
+    f"daily_et0_fao_evapotranspiration[1] AS daily_et0_fao_evapotranspiration FROM ({INGEST_READINGS})"
+)
+
+QUARANTINE_CORRUPT_MESSAGES = (
+    "WITH m AS MATERIALIZED (SELECT row_number() OVER () AS rn, * FROM sensor_messages), "
+    f"o AS (SELECT rn FROM m WHERE {_OBJECT}) "
+    "SELECT received_at, topic, value FROM m WHERE value IS NOT NULL AND rn NOT IN (SELECT rn FROM o)"
+)
+
+# Forecasts: additive Holt-Winters per site as a recursive query ----------
+
+ETS_FIT = f"""
+WITH RECURSIVE
+known AS (SELECT site_id, date, mean_moisture FROM ({SITE_DAILY}) WHERE mean_moisture IS NOT NULL),
+spans AS (SELECT site_id, min(date) AS f, max(date) AS l FROM known GROUP BY site_id),
+days AS (
+  SELECT site_id, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+    AS date FROM spans
+),
+filled AS (
+  SELECT d.site_id, d.date, last_value(k.mean_moisture IGNORE NULLS) OVER (
+    PARTITION BY d.site_id ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y
+  FROM days d LEFT JOIN known k ON d.site_id = k.site_id AND d.date = k.date
+),
+series AS (
+  SELECT site_id, list(y ORDER BY date) AS y, max(date) AS last_date FROM filled GROUP BY site_id
+  HAVING count(*) >= 14
+),
+grid AS (
+  SELECT CAST(a AS DOUBLE) AS a, CAST(b AS DOUBLE) AS b, CAST(g AS DOUBLE) AS g
+  FROM (VALUES (0.1), (0.3), (0.5), (0.7)) x(a), (VALUES (0.01), (0.05), (0.1)) z(b),
+       (VALUES (0.05), (0.1), (0.2)) w(g)
+),
+start AS (
+  SELECT site_id, y, len(y) AS n, last_date, a, b, g,
+    (y[1] + y[2] + y[3] + y[4] + y[5] + y[6] + y[7]) / 7.0 AS l0,
+    (y[8] + y[9] + y[10] + y[11] + y[12] + y[13] + y[14]) / 7.0 AS m2
+  FROM series, grid
+),
+fit AS (
+  SELECT site_id, y, n, last_date, a, b, g, 8 AS t, l0 AS l, (m2 - l0) / 7.0 AS tr,
+    list_transform(y[1:7], lambda x: x - l0) AS s, CAST(0.0 AS DOUBLE) AS sse
+  FROM start
+  UNION ALL
+  SELECT site_id, y, n, last_date, a, b, g, t + 1,
+    l + tr + a * (y[t] - (l + tr + s[1])),
+    tr + b * (y[t] - (l + tr + s[1])),
+    list_append(s[2:7], s[1] + g * (y[t] - (l + tr + s[1]))),
+    sse + (y[t] - (l + tr + s[1])) * (y[t] - (l + tr + s[1]))
+  FROM fit WHERE t <= n
+)
+SELECT site_id, a AS alpha, b AS beta, g AS gamma, sse, l AS level, tr AS trend, s AS season,
+  CAST(n AS INTEGER) AS n_points, last_date
+FROM fit WHERE t = n + 1
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY sse, a, b, g) = 1
+"""
+
+ETS_FORECAST = f"""
+SELECT site_id, CAST(h AS INTEGER) AS h, CAST(last_date + CAST(h AS INTEGER) AS DATE) AS date,
+  level + h * trend + season[1 + (h - 1) % 7] AS forecast
+FROM ({ETS_FIT}), range(1, 8) r(h)
+"""

@@ -66,3 +66,14 @@ def test_golden_running_totals(rows):
 
 def test_stored_unit_is_kept(rows):
     assert rows.where(F.col("id") == "r7").select("unit").first()[0] == "μS/cm"
+
+
+def test_options_clamp_and_moisture_only(spark):
+    rows = build_sensor_data(golden_messages(spark), clamp_gdd=True, moisture_only=True)
+    got = {r["id"]: r for r in rows.collect()}
+    assert got["r4"]["GDD"] == 0.0 and got["r5"]["GDD"] is None and got["r1"]["GDD"] == 8.0
+    assert got["r2"]["soil_moisture_deficit"] is None and got["r1"]["soil_moisture_deficit"] == 60.0
+    assert got["r3"]["soil_salinity"] == 300.0
+    # Site A at 2024-01-01: only r1 is moisture, so the instant's mean is 40.
+    assert got["r1"]["average_soil_moisture_content"] == 40.0
+    assert got["r2"]["soil_moisture_depletion_rate"] is None

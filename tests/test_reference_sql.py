@@ -54,6 +54,9 @@ CASES = {
     "by_site_probe_date_unit": serve.by_site_probe_date_unit,
     "by_site_probe_unit_range": serve.by_site_probe_unit_range,
     "answer_lookup_requests": serve.answer_lookup_requests,
+    "quarantine_corrupt_messages": transform.quarantine_corrupt_messages,
+    "ets_fit": insights.ets_fit,
+    "ets_forecast": insights.ets_forecast,
 }
 
 # Streaming jobs whose drained result equals a batch query's reference SQL.
@@ -62,6 +65,8 @@ STREAM_CASES = {
     "stream_alerts": (streams.stream_alerts, sql.ALERTS),
     "stream_ingest_readings": (streams.stream_ingest_readings, sql.INGEST_READINGS),
     "append_sensor_data": (transform.append_sensor_data, sql.BUILD_SENSOR_DATA),
+    "readings_to_sensor_data": (ingest.readings_to_sensor_data, sql.READINGS_TO_SENSOR_DATA),
+    "forecast_moisture": (insights.forecast_moisture, sql.ETS_FORECAST),
 }
 
 
