@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from terroir.functions.parsing import numeric_value
 from terroir.operators.envelope import flatten_envelope
 from terroir.sources.messages import read_message_stream
-from terroir.streaming.common import start_file_sink
+from terroir.streaming.common import start_file_sink, start_with_state_partitions
 from terroir.streaming.jobs import event_time_columns
 
 OUTPUT_SCHEMA = (
@@ -99,8 +99,15 @@ def depletion_stream(messages: DataFrame, watermark: str = "1 day") -> DataFrame
 def start_depletion(
     spark: SparkSession, source: str, out: str, checkpoint: str, fmt: str = "parquet",
     pattern: str | None = None, max_files: int | None = None, watermark: str = "1 day",
-    trigger: dict | None = None,
+    trigger: dict | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run the stream's depletion rates into a Parquet folder, checkpointed."""
+    """Run the stream's depletion rates into a Parquet folder, checkpointed.
+
+    ``state_partitions`` sets the number of state partitions (sites are
+    spread over them) on the first run.
+    """
     messages = read_message_stream(spark, source, fmt=fmt, max_files_per_trigger=max_files, file_pattern=pattern)
-    return start_file_sink(depletion_stream(messages, watermark), out, checkpoint, trigger)
+    rates = depletion_stream(messages, watermark)
+    return start_with_state_partitions(
+        spark, state_partitions, lambda: start_file_sink(rates, out, checkpoint, trigger)
+    )

@@ -111,7 +111,9 @@ def test_stream_windows_equal_batch(spark):
     land(full(r2), f"{base}/in", "f2", 2000)
     sentinel = spark.createDataFrame([(FAR_FUTURE, "S", "s", "s", "1", "%VWC")], schema)
     land(full(sentinel), f"{base}/in", "f3", 3000)
-    drain(jobs.start_windows(spark, f"{base}/in", f"{base}/out", f"{base}/ck", max_files=1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    drain(jobs.start_windows(spark, f"{base}/in", f"{base}/out", f"{base}/ck", max_files=1, state_partitions=2))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     got = sorted(tuple(r) for r in windows_from_sink(spark.read.parquet(f"{base}/out")).collect())
     want = sorted(tuple(r) for r in tumbling_windows(full(r1.unionByName(r2))).collect())
     assert got == want and len(want) == 6
