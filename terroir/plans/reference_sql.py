@@ -566,3 +566,44 @@ SELECT site_id, CAST(h AS INTEGER) AS h, CAST(last_date + CAST(h AS INTEGER) AS
   level + h * trend + season[1 + (h - 1) % 7] AS forecast
 FROM ({ETS_FIT}), range(1, 8) r(h)
 """
+
+# Data quality ------------------------------------------------------------
+
+_ALLOWED = f"('%VWC', '°C', '{_MICRO}S/cm')"
+
+READING_QUALITY = f"""
+WITH r AS (
+  SELECT site_id, date, id, coalesce(replace(unit, '{_MU}', '{_MICRO}') IN {_ALLOWED}, false) AS unit_ok,
+    {_value('soil_value')} AS v
+  FROM (SELECT *, {_split('local_time')} FROM soil_readings)
+)
+SELECT site_id, date, count(*) AS n_readings, count(*) - count(DISTINCT id) AS n_repeated,
+  count(*) FILTER (WHERE v IS NULL) AS n_not_numeric,
+  count(*) FILTER (WHERE v = -9999) AS n_fault_code,
+  count(*) FILTER (WHERE NOT unit_ok) AS n_unit_not_allowed,
+  count(*) FILTER (WHERE date IS NOT NULL AND v IS NOT NULL AND v <> -9999 AND unit_ok) AS n_usable
+FROM r GROUP BY site_id, date
+"""
+
+_OFFSET = "regexp_extract(local_time, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1)"
+_OFFSET_MINUTES = (
+    f"CASE WHEN {_OFFSET} = 'Z' THEN 0 WHEN {_OFFSET} <> '' THEN "
+    f"(CASE WHEN substr({_OFFSET}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+    f"(TRY_CAST(substr({_OFFSET}, 2, 2) AS INT) * 60 + TRY_CAST(substr({_OFFSET}, 5, 2) AS INT)) END"
+)
+
+LATE_MESSAGES = f"""
+WITH f AS (
+  SELECT site_id, local_time, received_at FROM ({_FLAT_SCALARS.replace('SELECT ', 'SELECT received_at, ', 1)})
+), s AS (
+  SELECT site_id, received_at, {_OFFSET_MINUTES} AS off, {_split('local_time')} FROM f
+), d AS (
+  SELECT site_id, date,
+    (epoch_us(received_at) - (epoch_us(event_time) - CAST(off AS BIGINT) * 60000000)) / 3600000000.0 AS delay_h
+  FROM s WHERE date IS NOT NULL
+)
+SELECT site_id, date, count(*) AS n_messages, count(*) FILTER (WHERE delay_h IS NULL) AS n_without_offset,
+  count(*) FILTER (WHERE delay_h > 1.0) AS n_late, count(*) FILTER (WHERE delay_h > 24.0) AS n_beyond_watermark,
+  max(delay_h) AS max_delay_hours
+FROM d GROUP BY site_id, date
+"""

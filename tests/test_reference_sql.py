@@ -2,7 +2,7 @@
 
 import pytest
 
-from terroir.plans import ingest, insights, reference_sql as sql, serve, streams, transform
+from terroir.plans import ingest, insights, quality, reference_sql as sql, serve, streams, transform
 from tests.compare import difference
 from tests.conftest import data_dir
 
@@ -57,6 +57,8 @@ CASES = {
     "quarantine_corrupt_messages": transform.quarantine_corrupt_messages,
     "ets_fit": insights.ets_fit,
     "ets_forecast": insights.ets_forecast,
+    "reading_quality": quality.reading_quality,
+    "late_messages": quality.late_messages,
 }
 
 # Streaming jobs whose drained result equals a batch query's reference SQL.
