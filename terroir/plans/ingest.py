@@ -21,6 +21,7 @@ from terroir.schemas import READING_COLUMNS
 from terroir.session import run_dir
 from terroir.sources.messages import read_messages, read_written_messages, write_messages
 from terroir.sources.sensor_table import append_sensor_data, read_sensor_table
+from terroir.sources.versions import new_id
 from terroir.sources import weather as W
 
 Fetch = Callable[[DataFrame], DataFrame]
@@ -78,12 +79,13 @@ def run_readings_to_sensor_data(
 ) -> DataFrame:
     """The whole batch chain: readings and weather to the stored sensor table.
 
-    This batch's envelopes are written to their own folder (replaced on a
-    rerun), read back, transformed and written as batch ``batch_id``, so
-    running again on the same input leaves one copy.
+    This run's envelopes are written to a folder of their own (a new attempt
+    of the batch), read back, transformed and written as batch
+    ``batch_id``; readers of the table keep the newest attempt of a batch,
+    so running again on the same input leaves one copy.
     """
-    folder = f"{messages_path}/batch_id={batch_id}"
-    run_ingest(spark, readings, fetch, dimension_path, folder, mode="overwrite")
+    folder = f"{messages_path}/batch_id={batch_id}/attempt={new_id()}"
+    run_ingest(spark, readings, fetch, dimension_path, folder, mode="errorifexists")
     rows = build_sensor_data(read_messages(spark, folder, fmt="text"))
     append_sensor_data(rows, table_path, batch_id=batch_id)
     return read_sensor_table(spark, table_path)

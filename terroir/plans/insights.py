@@ -9,6 +9,7 @@ from terroir.operators import insights as I
 from terroir.operators.metrics import build_sensor_data
 from terroir.plans import common
 from terroir.session import run_dir
+from terroir.sources.versions import read_latest, write_version
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,8 @@ def moisture_variability(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_daily_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily dashboard table, written for dashboards and read back."""
     path = f"{run_dir(spark, 'water_balance')}/site_daily_water_balance"
-    I.site_daily_water_balance(_rows(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    write_version(I.site_daily_water_balance(_rows(spark, data_dir)), path)
+    return read_latest(spark, path)
 
 
 def ets_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +76,18 @@ def ets_forecast(spark: SparkSession, data_dir: str, horizon: int = FC.HORIZON)
 def run_forecast(messages: DataFrame, models_path: str, forecasts_path: str, horizon: int = FC.HORIZON) -> None:
     """The forecasting job: messages to stored models and forecasts.
 
-    Both tables are overwritten, so a rerun on the same input replaces them
-    with equal contents. The models are written first and the forecasts are
-    computed from the stored models.
+    Each run writes a new version of both tables and readers take the
+    newest, so a rerun on the same input replaces them with equal contents
+    (earlier versions stay on disk). The models are written first and the
+    forecasts are computed from the stored models.
     """
-    models = FC.ets_fit(I.site_daily(build_sensor_data(messages)))
-    models.write.mode("overwrite").parquet(models_path)
     spark = messages.sparkSession
-    FC.ets_forecast(spark.read.parquet(models_path), horizon).write.mode("overwrite").parquet(forecasts_path)
+    write_version(FC.ets_fit(I.site_daily(build_sensor_data(messages))), models_path)
+    write_version(FC.ets_forecast(read_latest(spark, models_path), horizon), forecasts_path)
 
 
 def forecast_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasting job over the folder's messages; returns the stored forecasts."""
     run = run_dir(spark, "forecast_moisture")
     run_forecast(common.messages(spark, data_dir), f"{run}/models", f"{run}/forecasts")
-    return spark.read.parquet(f"{run}/forecasts")
+    return read_latest(spark, f"{run}/forecasts")

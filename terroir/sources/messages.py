@@ -66,9 +66,8 @@ def write_messages(envelopes: DataFrame, path: str, mode: str = "append") -> Non
     """Append envelopes (column ``value``) to ``path`` as JSON lines.
 
     Writing is an append, as a publisher's is: the same input written twice
-    lands twice. ``mode="overwrite"`` replaces the folder instead, for a
-    batch that must be rewritable. ``to_json`` never emits a raw line break,
-    so every line is one envelope.
+    lands twice. ``mode="errorifexists"`` writes a folder that must be new.
+    ``to_json`` never emits a raw line break, so every line is one envelope.
     """
     envelopes.select("value").write.mode(mode).format("text").save(path)
 

@@ -1,11 +1,12 @@
 """The stored sensor table: Parquet partitioned by date and batch.
 
-Batches are appended under ``date=.../batch_id=...``. Writing uses dynamic
-partition overwrite, so writing a batch id again replaces exactly that
-batch's files (a retried micro-batch or a rerun of a load leaves one copy),
-while a new batch id adds rows. Readers see the 35 columns by name;
-filters on ``date`` prune partitions and filters on ``site_id`` reach the
-Parquet row groups.
+Batches are appended under ``date=.../batch_id=.../attempt=...``. Each write
+of a batch is a new attempt with a time-ordered id, and readers keep only
+the newest attempt of every batch: writing a batch id again replaces that
+batch (a retried micro-batch or a rerun of a load leaves one copy) without
+deleting anything, while a new batch id adds rows. Readers see the 35
+columns by name; filters on ``date`` prune partitions and filters on
+``site_id`` reach the Parquet row groups.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terroir.schemas import SENSOR_TABLE_COLUMNS, SENSOR_TABLE_SCHEMA
+from terroir.sources.versions import latest_attempts, new_id
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 VIEW_NAME = "sensor_data"
 
 
@@ -30,13 +33,9 @@ def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column) -> No
     rather than one file per task.
     """
     bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
-    out = _clustered(rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN)), BATCH_COLUMN)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", BATCH_COLUMN)
-        .parquet(path)
-    )
+    attempt = F.lit(new_id()).alias(ATTEMPT_COLUMN)
+    out = _clustered(rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN), attempt), BATCH_COLUMN)
+    out.write.mode("append").partitionBy("date", BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path)
 
 
 def _clustered(rows: DataFrame, *first: str) -> DataFrame:
@@ -55,9 +54,11 @@ def write_sensor_table(rows: DataFrame, path: str) -> None:
 
 
 def read_sensor_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table's 35 columns."""
-    schema = T.StructType([*SENSOR_TABLE_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(path).select(*SENSOR_TABLE_COLUMNS)
+    """The stored table's 35 columns, newest attempt of every batch."""
+    extra = [T.StructField(c, T.StringType(), True) for c in (BATCH_COLUMN, ATTEMPT_COLUMN)]
+    table = spark.read.schema(T.StructType([*SENSOR_TABLE_SCHEMA.fields, *extra])).parquet(path)
+    keep = latest_attempts(table, BATCH_COLUMN, ATTEMPT_COLUMN)
+    return (table if keep is None else table.where(keep)).select(*SENSOR_TABLE_COLUMNS)
 
 
 def query_sensor_data(spark: SparkSession, table: DataFrame, sql: str, args: dict | None = None) -> DataFrame:

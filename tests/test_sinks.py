@@ -128,3 +128,27 @@ def test_quarantine_holds_non_objects(spark, folder):
     flat_count = msgs.count() - msgs.where(F.col("value").isNull()).count() - got.count()
     assert flat_count == build_sensor_data(msgs).count()
     assert got.where(F.col("value").isNull()).count() == 0
+
+
+def test_rewrites_keep_earlier_files(spark):
+    rows = build_sensor_data(golden_messages(spark)).cache()
+    path = f"{_fresh(spark)}/sensor_data"
+    append_sensor_data(rows, path, "a")
+    before = set(spark.read.parquet(path).inputFiles())
+    append_sensor_data(rows, path, "a")
+    after = set(spark.read.parquet(path).inputFiles())
+    assert before < after
+    assert read_sensor_table(spark, path).count() == 9
+
+
+def test_forecast_rerun_replaces(spark):
+    from terroir.plans.insights import run_forecast
+    from terroir.sources.versions import read_latest
+
+    base = _fresh(spark)
+    msgs = common.messages(spark, data_dir("sf0.01"))
+    run_forecast(msgs, f"{base}/models", f"{base}/forecasts")
+    first = sorted(read_latest(spark, f"{base}/forecasts").collect())
+    run_forecast(msgs, f"{base}/models", f"{base}/forecasts")
+    assert sorted(read_latest(spark, f"{base}/forecasts").collect()) == first and first
+    assert read_latest(spark, f"{base}/models").count() == len({r["site_id"] for r in first})
