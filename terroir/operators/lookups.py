@@ -216,7 +216,6 @@ _LEVELS = {
     2: ("site_probe", "site_probe_date", "site_probe_range"),
     3: ("site_probe_date_unit", "site_probe_unit_range"),
 }
-_LEVEL_KEYS = {1: ["site_id"], 2: ["site_id", "probe_id"], 3: ["site_id", "probe_id", "__unit"]}
 
 
 def _day(col: Column) -> Column:
@@ -226,13 +225,17 @@ def _day(col: Column) -> Column:
 def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """Answer every valid request: up to ``n`` newest matching rows, ranked.
 
-    Rejected requests and requests that match nothing give no rows. Per
-    group of exact keys (site; site and probe; site, probe and unit) and
-    day, the newest ``n`` rows are kept with a per-task group limit, and
-    each group's days with their (capped) row counts form one small array,
-    bounded by the calendar. A request walks its group's array newest day
-    first within its date bounds and takes days until ``n`` rows are
-    covered; only those days' kept rows are joined back and ranked.
+    Rejected requests and requests that match nothing give no rows. Routes
+    match at one of three levels of exact keys: the site; the site and probe;
+    the site, probe and unit. Each row is tagged once per level with that
+    level's keys, so one window keeps the newest ``n`` rows of every
+    (level, keys, day) (a per-task group limit before the shuffle) and one
+    grouped count gives each group's days with their (capped) row counts as
+    a small array, bounded by the calendar. A request walks its group's array
+    newest day first within its date bounds and takes days until ``n`` rows
+    are covered; only those days' kept rows are joined back and ranked. The
+    table is read once for rows and once for counts, and every join is an
+    equi-join with bounded fan-out.
     """
     route = F.col("route")
     valid = request_checks(requests).where(F.col("reason").isNull())
@@ -246,57 +249,55 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
         .when(_needs(route, "date"), _day(calendar_date("date")))
         .otherwise(_day(calendar_date("end_date")))
     )
+    level = F.lit(1)
+    for lv, routes in _LEVELS.items():
+        level = F.when(route.isin(*routes), F.lit(lv)).otherwise(level)
     reqs = valid.select(
-        "request_id", "route", "site_id", "probe_id", normalise_unit("unit").alias("__unit"),
-        lo.alias("__lo"), hi.alias("__hi"),
+        "request_id",
+        level.alias("__level"),
+        "site_id",
+        F.when(level >= 2, F.col("probe_id")).otherwise(F.lit("")).alias("__kp"),
+        F.when(level == 3, normalise_unit("unit")).otherwise(F.lit("")).alias("__ku"),
+        lo.alias("__lo"),
+        hi.alias("__hi"),
     ).where(F.col("__lo") <= F.col("__hi"))
 
     keep = ["id", "site_id", "probe_id", "date", "local_time", "unit", "soil_value", "soil_moisture_content",
             "soil_moisture_depletion_rate"]
-    base = rows.where(F.col("site_id").isNotNull()).select(
-        *keep, normalise_unit("unit").alias("__unit"),
-        F.coalesce(_day(F.col("date")), F.lit(_NULL_DAY)).alias("__day"),
-    )
-
-    answers = []
-    for level, routes in _LEVELS.items():
-        keys = _LEVEL_KEYS[level]
-        part = base
-        if level >= 2:
-            part = part.where(F.col("probe_id").isNotNull())
-        if level == 3:
-            part = part.where(F.col("__unit").isin(*ALLOWED_UNITS))
-        w = Window.partitionBy(*keys, "__day").orderBy(*newest_first())
-        day_top = part.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
-        calendar = (
-            part.groupBy(*keys, "__day")
-            .agg(F.least(F.count(F.lit(1)), F.lit(n)).alias("__cnt"))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("__day", "__cnt")), asc=False).alias("__days"))
-        )
-        r = reqs.where(route.isin(*routes)).select("request_id", *keys, "__lo", "__hi")
-        in_bounds = F.filter("__days", lambda x: (x["__day"] >= F.col("__lo")) & (x["__day"] <= F.col("__hi")))
-        chosen = F.aggregate(
-            in_bounds,
-            F.struct(F.lit(0).cast("long").alias("got"), F.array().cast("array<int>").alias("days")),
-            lambda acc, x: F.when(
-                acc["got"] < F.lit(n),
-                F.struct(
-                    (acc["got"] + x["__cnt"]).alias("got"),
-                    F.array_append(acc["days"], x["__day"]).alias("days"),
-                ),
-            ).otherwise(acc),
-            lambda acc: acc["days"],
-        )
-        wanted = r.join(calendar, keys, "inner").select(
-            "request_id", *keys, F.explode(chosen).alias("__day")
+    tag = F.explode(
+        F.array(
+            F.struct(F.lit(1).alias("__level"), F.lit("").alias("__kp"), F.lit("").alias("__ku")),
+            F.struct(F.lit(2).alias("__level"), F.col("probe_id").alias("__kp"), F.lit("").alias("__ku")),
+            F.struct(F.lit(3).alias("__level"), F.col("probe_id").alias("__kp"), normalise_unit("unit").alias("__ku")),
         )
-        cand = wanted.join(day_top, [*keys, "__day"], "inner")
-        answers.append(cand.select("request_id", *keep))
-
-    allc = answers[0].unionByName(answers[1]).unionByName(answers[2])
+    ).alias("__t")
+    tagged = rows.where(F.col("site_id").isNotNull()).select(
+        *keep, F.coalesce(_day(F.col("date")), F.lit(_NULL_DAY)).alias("__day"), tag
+    ).select("*", "__t.*").drop("__t")
+    group = ["__level", "site_id", "__kp", "__ku"]
+
+    w = Window.partitionBy(*group, "__day").orderBy(*newest_first())
+    tops = tagged.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
+    calendar = (
+        tagged.groupBy(*group, "__day")
+        .agg(F.least(F.count(F.lit(1)), F.lit(n)).alias("__cnt"))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("__day", "__cnt")), asc=False).alias("__days"))
+    )
+    in_bounds = F.filter("__days", lambda x: (x["__day"] >= F.col("__lo")) & (x["__day"] <= F.col("__hi")))
+    chosen = F.aggregate(
+        in_bounds,
+        F.struct(F.lit(0).cast("long").alias("got"), F.array().cast("array<int>").alias("days")),
+        lambda acc, x: F.when(
+            acc["got"] < F.lit(n),
+            F.struct((acc["got"] + x["__cnt"]).alias("got"), F.array_append(acc["days"], x["__day"]).alias("days")),
+        ).otherwise(acc),
+        lambda acc: acc["days"],
+    )
+    wanted = reqs.join(calendar, group, "inner").select("request_id", *group, F.explode(chosen).alias("__day"))
+    cand = wanted.join(tops, [*group, "__day"], "inner").select("request_id", *keep)
     wr = Window.partitionBy("request_id").orderBy(*newest_first())
-    ranked = allc.withColumn("rank", F.row_number().over(wr)).where(F.col("rank") <= n)
+    ranked = cand.withColumn("rank", F.row_number().over(wr)).where(F.col("rank") <= n)
     return ranked.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id", "site_id", "probe_id", "date",
         "local_time", "unit", "soil_value", "soil_moisture_content",
