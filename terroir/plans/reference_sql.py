@@ -12,7 +12,7 @@ from __future__ import annotations
 # Shared expressions -----------------------------------------------------
 
 # A decimal number: optional sign, digits, optional fraction and exponent.
-_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def _trimmed(col: str) -> str:

@@ -15,9 +15,10 @@ def _one_col(spark, values, expr):
 
 
 def test_numeric_value(spark):
-    values = [" 23.4 ", "16,5", "n/a", "", "NaN", "-9999", "1e999", None, "+.5", "7", "1e3", "Infinity", "12.50"]
+    values = [" 23.4 ", "16,5", "n/a", "", "NaN", "-9999", "1e999", None, "+.5", "7", "1e3", "Infinity", "12.50",
+              "5.", "+2.5E-1"]
     got = _one_col(spark, values, numeric_value)
-    assert got == [23.4, None, None, None, None, -9999.0, None, None, 0.5, 7.0, 1000.0, None, 12.5]
+    assert got == [23.4, None, None, None, None, -9999.0, None, None, None, 7.0, 1000.0, None, 12.5, None, 0.25]
 
 
 def test_calendar_date(spark):
