@@ -61,6 +61,18 @@ def read_sensor_table(spark: SparkSession, path: str) -> DataFrame:
     return (table if keep is None else table.where(keep)).select(*SENSOR_TABLE_COLUMNS)
 
 
+def compact_sensor_table(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Rewrite a table of many small batches as one clustered table at ``out``.
+
+    Streams append a few small files per micro-batch; compaction reads the
+    current rows (newest attempt of each batch) and writes them as a new
+    date-partitioned table with files sized by data. The source is left in
+    place; readers switch to ``out`` once it is written.
+    """
+    write_sensor_table(read_sensor_table(spark, path), out)
+    return read_sensor_table(spark, out)
+
+
 def query_sensor_data(spark: SparkSession, table: DataFrame, sql: str, args: dict | None = None) -> DataFrame:
     """Run the caller's SQL over the sensor table, visible as ``sensor_data``.
 

@@ -63,13 +63,18 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def latest_attempts(table: DataFrame, batch: str, attempt: str) -> Column | None:
-    """A partition filter keeping, per batch, only its newest attempt."""
+    """A partition filter keeping, per batch, only its newest attempt.
+
+    It names only the superseded attempts (retries and reruns, which are
+    rare), so it stays small however many batches the table holds; None
+    when no batch was written twice.
+    """
     pairs = partition_values(table.inputFiles(), (batch, attempt))
-    if not pairs:
-        return None
     newest: dict[str, str] = {}
     for b, a in pairs:
         if a > newest.get(b, ""):
             newest[b] = a
-    keys = [f"{b}/{a}" for b, a in newest.items()]
-    return F.concat_ws("/", F.col(batch), F.col(attempt)).isin(keys)
+    superseded = [f"{b}/{a}" for b, a in pairs if a != newest[b]]
+    if not superseded:
+        return None
+    return ~F.concat_ws("/", F.col(batch), F.col(attempt)).isin(superseded)
