@@ -11,17 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.parsing import calendar_date, is_json_object, local_time_parts, numeric_value
+from terroir.functions.parsing import calendar_date, is_json_object, local_time_parts
 from terroir.schemas import (
     FLAT_COLUMNS,
     FULL_ENVELOPE_SCHEMA,
-    READING_COLUMNS,
     SENSOR_FIELDS,
     TRANSFORM_DAILY,
     TRANSFORM_ENVELOPE_SCHEMA,
     WEATHER_DAILY,
     WEATHER_META,
-    weather_column_names,
 )
 
 _TO_JSON = {"ignoreNullFields": "false"}
@@ -128,13 +126,3 @@ def daily_scalars(flat: DataFrame) -> DataFrame:
 def parse_date(flat: DataFrame, column: str = "date", out: str = "date_value") -> DataFrame:
     """Read ``yyyy-MM-dd`` text as a DATE; null when it is not a real day."""
     return flat.withColumn(out, calendar_date(column))
-
-
-def with_numeric_value(df: DataFrame, column: str = "soil_value", out: str = "v") -> DataFrame:
-    """Add the reading's numeric value (null when the text is not a number)."""
-    return df.withColumn(out, numeric_value(column))
-
-
-def readings_envelope_columns() -> list[str]:
-    """Columns of a flattened ingest envelope: reading fields, then weather."""
-    return READING_COLUMNS + ["date", "time"] + weather_column_names([n for n, _ in WEATHER_DAILY])

@@ -17,9 +17,16 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(READINGS_SCHEMA).parquet(path)
 
 
-def read_readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings folder as an unbounded stream of new files."""
+def read_readings_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
+) -> DataFrame:
+    """The readings folder as an unbounded stream of new files.
+
+    ``file_pattern`` keeps only matching file names (``pathGlobFilter``).
+    """
     reader = spark.readStream.schema(READINGS_SCHEMA)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
