@@ -63,9 +63,10 @@ def parse_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
     """Parse each message against the fixed envelope schema.
 
     Members outside the schema are dropped (unless ``full``), missing members
-    and JSON nulls are null, and a JSON number in a text field keeps its
-    text. A value that is not a JSON object gives null fields and is kept in
-    ``_corrupt_record``; a null value gives nulls throughout.
+    and JSON nulls are null, and a JSON number in a text field becomes text
+    as the JSON reader renders it (``16.5``, ``1545``). A value that is not a
+    JSON object gives null fields and is kept in ``_corrupt_record``; a null
+    value gives nulls throughout.
     """
     schema = FULL_ENVELOPE_SCHEMA if full else TRANSFORM_ENVELOPE_SCHEMA
     daily = [n for n, _ in WEATHER_DAILY] if full else TRANSFORM_DAILY

@@ -22,10 +22,11 @@ RULES = ("irrigate_now", "water_stress")
 
 def _exact_mean_of_text(values: Column, text: Column) -> Column:
     dec = F.when(values.isNotNull(), exact_decimal(text, MEAN_SCALE))
-    return F.when(
+    exact = F.when(
         F.count(dec) == F.count(values),
         F.try_divide(F.try_sum(dec).cast("double"), F.count(dec).cast("double")),
-    ).otherwise(F.avg(values))
+    )
+    return F.coalesce(exact, F.avg(values))
 
 
 def _daily_aggregates() -> list[Column]:
@@ -107,9 +108,8 @@ def site_daily_alerts(alert_rows: DataFrame) -> DataFrame:
 def _running(values: Column) -> Column:
     w = Window.partitionBy("site_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dec = values.try_cast(f"decimal(38,{TOTAL_SCALE})")
-    return F.when(
-        F.count(dec).over(w) == F.count(values).over(w), F.try_sum(dec).over(w).cast("double")
-    ).otherwise(F.sum(values).over(w))
+    exact = F.when(F.count(dec).over(w) == F.count(values).over(w), F.try_sum(dec).over(w).cast("double"))
+    return F.coalesce(exact, F.sum(values).over(w))
 
 
 def running_etc(daily: DataFrame, kc: float = 1.0) -> DataFrame:

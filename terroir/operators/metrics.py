@@ -25,19 +25,21 @@ def exact_mean(values: Column, decimals: Column) -> Column:
     """Mean computed from exact decimal sums, rounded once to double.
 
     Falls back to the double mean when a value does not fit the decimal
-    (the decimal count then differs from the double count).
+    (the decimal count then differs from the double count) or the decimal
+    sum overflows.
     """
     dsum = F.try_sum(decimals)
-    return F.when(
+    exact = F.when(
         F.count(decimals) == F.count(values),
         F.try_divide(dsum.cast("double"), F.count(decimals).cast("double")),
-    ).otherwise(F.avg(values))
+    )
+    return F.coalesce(exact, F.avg(values))
 
 
 def exact_sum(values: Column, scale: int = 9) -> Column:
     """Sum of doubles through ``decimal(38, scale)``; null when all are null."""
     dec = values.try_cast(f"decimal(38,{scale})")
-    return F.when(F.count(dec) == F.count(values), F.try_sum(dec).cast("double")).otherwise(F.sum(values))
+    return F.coalesce(F.when(F.count(dec) == F.count(values), F.try_sum(dec).cast("double")), F.sum(values))
 
 
 def with_row_metrics(
@@ -103,15 +105,17 @@ def attach_site_aggregates(
     dec = exact_decimal("soil_value", VALUE_SCALE)
     d = rows.withColumn("__dec", F.when(v.isNotNull(), dec) if moisture_only else dec)
     dcount, vcount = F.count("__dec").over(w), F.count(v).over(w)
-    mean = F.when(
-        dcount == vcount, F.try_divide(F.try_sum("__dec").over(w).cast("double"), dcount.cast("double"))
-    ).otherwise(F.avg(v).over(w))
+    mean = F.coalesce(
+        F.when(dcount == vcount, F.try_divide(F.try_sum("__dec").over(w).cast("double"), dcount.cast("double"))),
+        F.avg(v).over(w),
+    )
 
     def total(c: str) -> Column:
         dec = F.col(c).try_cast("decimal(38,9)")
-        return F.when(
-            F.count(dec).over(w) == F.count(c).over(w), F.try_sum(dec).over(w).cast("double")
-        ).otherwise(F.sum(c).over(w))
+        return F.coalesce(
+            F.when(F.count(dec).over(w) == F.count(c).over(w), F.try_sum(dec).over(w).cast("double")),
+            F.sum(c).over(w),
+        )
 
     return d.withColumns(
         {

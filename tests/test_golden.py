@@ -77,3 +77,12 @@ def test_options_clamp_and_moisture_only(spark):
     # Site A at 2024-01-01: only r1 is moisture, so the instant's mean is 40.
     assert got["r1"]["average_soil_moisture_content"] == 40.0
     assert got["r2"]["soil_moisture_depletion_rate"] is None
+
+
+def test_huge_values_fall_back_to_double_mean(spark):
+    from tests.messages import envelope, messages_frame
+
+    # Made-up readings whose exact decimal sum overflows.
+    values = [envelope(f"h{i}", "H", "p", "2024-01-01", "%VWC", "9e25") for i in range(20)]
+    rows = build_sensor_data(messages_frame(spark, values)).collect()
+    assert all(r["average_soil_moisture_content"] == pytest.approx(9e25) for r in rows)
