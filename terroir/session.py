@@ -37,11 +37,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    sc = getattr(spark, "sparkContext", None)
-    if sc is not None and sc.getCheckpointDir() is None:
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) take the
+        # checkpoint folder from their server's settings.
+        return
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
 
 
+def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
+    """The session's default parallelism, or ``fallback`` when it is not known."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", str(fallback)))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/terroir/{job}/{uuid.uuid4().hex}"
