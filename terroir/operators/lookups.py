@@ -108,20 +108,29 @@ def match(
     return rows.where(cond)
 
 
-def latest_rows(rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
-    """The ``n`` newest rows (a distributed top-k: each task keeps its own ``n``)."""
-    return rows.orderBy(*newest_first()).limit(n)
+def latest_rows(rows: DataFrame, n: int = DEFAULT_N, per: list[str] | None = None) -> DataFrame:
+    """The ``n`` newest rows, or with ``per`` the ``n`` newest of every group.
+
+    Without ``per`` this is a distributed top-k: each task keeps its own
+    ``n`` and one task merges them. With ``per`` (for instance
+    ``["site_id"]``) every group is answered in the same job, ranked 1..n in
+    a ``rank`` column; the rank filter becomes a per-task group limit before
+    the shuffle, so a busy group sends at most ``n`` rows per task. Rows
+    whose group keys are null are left out.
+    """
+    if not per:
+        return rows.orderBy(*newest_first()).limit(n)
+    w = Window.partitionBy(*per).orderBy(*newest_first())
+    keyed = rows
+    for c in per:
+        keyed = keyed.where(F.col(c).isNotNull())
+    ranked = keyed.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= n).select("rank", *rows.columns)
 
 
 def latest_rows_per_site(rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
-    """The ``n`` newest rows of every site, with ``rank`` 1..n.
-
-    The rank filter becomes a per-task group limit before the shuffle, so a
-    busy site sends at most ``n`` rows per task.
-    """
-    w = Window.partitionBy("site_id").orderBy(*newest_first())
-    ranked = rows.where(F.col("site_id").isNotNull()).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= n).select("rank", *rows.columns)
+    """The ``n`` newest rows of every site, with ``rank`` 1..n."""
+    return latest_rows(rows, n, per=["site_id"])
 
 
 def by_site(rows: DataFrame, site_id: str, n: int = DEFAULT_N) -> DataFrame:

@@ -2,12 +2,13 @@
 
 A ``lag`` is not available on streams, so each site keeps state: its last
 emitted value and the rows that are not yet final. A row becomes final once
-the watermark (the largest event time seen, less the delay) reaches its
+the watermark (the largest event time seen, less the delay) passes its
 event time: no later accepted row can precede it. Final rows are emitted in
 (local_time, id) order, each differenced against its predecessor, and the
 last value is kept for the next batch. An event-time timeout wakes quiet
-sites when the watermark passes their pending rows. Rows that arrive behind
-the watermark are dropped by Spark before they reach the state.
+sites when the watermark passes their pending rows. Rows that arrive
+strictly behind the watermark are dropped, since rows around them may
+already be final.
 """
 
 from __future__ import annotations
@@ -43,15 +44,22 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         pending = pd.DataFrame(json.loads(pending_json), columns=_PENDING)
     else:
         has_last, last_v, pending = False, None, pd.DataFrame(columns=_PENDING)
+    watermark_ms = state.getCurrentWatermarkMs()
+    watermark_us = watermark_ms * 1000
     if not state.hasTimedOut:
+        # Rows strictly behind the watermark arrived too late: the rows
+        # around them may already be final, so they are dropped.
         new = [b[_PENDING] for b in batches if len(b)]
+        new = [b[b["wall_micros"] >= watermark_us] if watermark_ms > 0 else b for b in new]
+        new = [b for b in new if len(b)]
         if new:
             pending = pd.concat([pending, *new], ignore_index=True) if len(pending) else pd.concat(new, ignore_index=True)
     pending["wall_micros"] = pending["wall_micros"].astype("int64")
     pending["v"] = pending["v"].astype("float64")
 
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    final = pending["wall_micros"] <= watermark_us
+    # A row is final once the watermark has passed it: every row still to
+    # be accepted is at or after the watermark, so none can precede it.
+    final = pending["wall_micros"] < watermark_us
     ready = pending[final].sort_values(_ORDER, na_position="first", kind="stable")
     rest = pending[~final]
 
@@ -76,7 +84,7 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     )
     state.update((bool(has_last), last_v, rest_json))
     if len(rest):
-        state.setTimeoutTimestamp(max(int(rest["wall_micros"].min()) // 1000, state.getCurrentWatermarkMs()))
+        state.setTimeoutTimestamp(max(int(rest["wall_micros"].min()) // 1000, watermark_ms))
     if out is not None:
         yield out
 

@@ -86,3 +86,18 @@ def test_huge_values_fall_back_to_double_mean(spark):
     values = [envelope(f"h{i}", "H", "p", "2024-01-01", "%VWC", "9e25") for i in range(20)]
     rows = build_sensor_data(messages_frame(spark, values)).collect()
     assert all(r["average_soil_moisture_content"] == pytest.approx(9e25) for r in rows)
+
+
+def test_null_site_or_time_gets_null_aggregates(spark):
+    from tests.messages import envelope, messages_frame
+
+    # Made-up readings: one without a site, one without a time.
+    no_site = envelope("n1", "A", "p1", "2024-01-01", "%VWC", "40").replace('"site_id": "A"', '"site_id": null')
+    no_time = envelope("n2", "A", "p1", "2024-01-01", "%VWC", "41").replace(
+        '"local_time": "2024-01-01T00:30:00+11:00"', '"local_time": null')
+    rows = {r["id"]: r for r in build_sensor_data(messages_frame(spark, [no_site, no_time])).collect()}
+    for rid in ("n1", "n2"):
+        r = rows[rid]
+        assert r["average_soil_moisture_content"] is None
+        assert r["cumulative_evapotranspiration"] is None and r["cumulative_rainfall"] is None
+    assert rows["n1"]["soil_moisture_depletion_rate"] == 40.0

@@ -134,3 +134,23 @@ def test_sensor_stream_batches_and_restart(spark):
     assert table.count() == want.count()
     assert table.select(*fixed).exceptAll(want.select(*fixed)).count() == 0
     assert table.exceptAll(want).count() == 0
+
+
+def test_depletion_stream_drops_rows_behind_the_watermark(spark):
+    base = _fresh(spark)
+    first = messages_frame(spark, [
+        envelope("a1", "A", "p", "2024-01-01", "%VWC", "10", local_time="2024-01-01T00:00:00"),
+        envelope("a2", "A", "p", "2024-01-05", "%VWC", "12", local_time="2024-01-05T00:00:00"),
+    ])
+    # Made-up late row: four days behind the largest time read before it.
+    late = messages_frame(spark, [
+        envelope("a0", "A", "p", "2024-01-01", "%VWC", "99", local_time="2024-01-01T12:00:00"),
+        envelope("a3", "A", "p", "2024-01-05", "%VWC", "15", local_time="2024-01-05T06:00:00"),
+    ])
+    sentinel = messages_frame(spark, [envelope("zz", "Z", "z", "2100-01-01", "%VWC", "1", local_time=FAR_FUTURE)])
+    land(first, f"{base}/in", "f1", 1000)
+    land(late, f"{base}/in", "f2", 2000)
+    land(sentinel, f"{base}/in", "f3", 3000)
+    drain(start_depletion(spark, f"{base}/in", f"{base}/out", f"{base}/ck", max_files=1, state_partitions=2))
+    got = {r["id"]: r["soil_moisture_depletion_rate"] for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {"a1": 10.0, "a2": 2.0, "a3": 3.0}
