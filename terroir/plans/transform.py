@@ -140,17 +140,16 @@ def build_sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor rows stored as one batch per date, some batches written twice.
+    """Sensor rows stored as one batch per date, every batch written twice.
 
-    Every batch is written, then the batches of every other day are written
-    again under the same ids; the table read back holds each row once.
+    Every batch is written, then all of them are written again under the
+    same ids, as retries would; the table read back holds each row once.
     """
     path = f"{run_dir(spark, 'append_sensor_data')}/sensor_data"
     rows = M.build_sensor_data(common.messages(spark, data_dir)).checkpoint(eager=True)
     batch = F.coalesce(F.date_format("date", "yyyy-MM-dd"), F.lit("no-date"))
     append_rows(rows, path, batch_id=batch)
-    again = rows.where(F.col("date").isNull() | (F.dayofmonth("date") % 2 == 0))
-    append_rows(again, path, batch_id=batch)
+    append_rows(rows, path, batch_id=batch)
     return read_sensor_table(spark, path)
 
 
