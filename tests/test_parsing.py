@@ -52,6 +52,7 @@ def test_local_time_parts(spark):
 
 
 def test_parse_envelope_malformed(spark):
+    # Made-up messages, some deliberately malformed.
     good = envelope("r1", "A", "p1", "2024-01-01", "%VWC", "40")
     no_weather = envelope("r2", "A", "p1", "2024-01-03", "%VWC", "41", weather=False)
     number = good.replace('"soil_value": "40"', '"soil_value": 12.5')
@@ -68,6 +69,7 @@ def test_parse_envelope_malformed(spark):
 
 
 def test_daily_scalars_empty_and_null_arrays(spark):
+    # Made-up weather with empty and null daily arrays.
     base = envelope("r1", "A", "p1", "2024-01-01", "%VWC", "40")
     empty = base.replace('"temperature_2m_mean": [20.0]', '"temperature_2m_mean": []').replace(
         '"time": ["2024-01-01"]', '"time": []')
