@@ -23,18 +23,20 @@ ATTEMPT_COLUMN = "attempt"
 VIEW_NAME = "sensor_data"
 
 
-def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column) -> None:
+def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column, rebalance: bool = True) -> None:
     """Append ``rows`` as batch ``batch_id``; the table is created if absent.
 
     ``batch_id`` is a literal for one batch or a column giving each row's
     batch. Columns are written by name. Rows are rebalanced on ``date``
     first (adaptive execution splits a large date across tasks and packs
     small ones together), so each date gets a few files sized by its data
-    rather than one file per task.
+    rather than one file per task. A small micro-batch, already packed into
+    a task or two, may skip that shuffle (``rebalance=False``).
     """
     bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
     attempt = F.lit(new_id()).alias(ATTEMPT_COLUMN)
-    out = _clustered(rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN), attempt), BATCH_COLUMN)
+    out = rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN), attempt)
+    out = _clustered(out, BATCH_COLUMN) if rebalance else out
     out.write.mode("append").partitionBy("date", BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path)
 
 
