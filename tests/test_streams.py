@@ -154,3 +154,24 @@ def test_depletion_stream_drops_rows_behind_the_watermark(spark):
     drain(start_depletion(spark, f"{base}/in", f"{base}/out", f"{base}/ck", max_files=1, state_partitions=2))
     got = {r["id"]: r["soil_moisture_depletion_rate"] for r in spark.read.parquet(f"{base}/out").collect()}
     assert got == {"a1": 10.0, "a2": 2.0, "a3": 3.0}
+
+
+def test_ingest_stream_restarts_without_loss_or_repeats(spark):
+    from terroir.plans import common
+    from terroir.plans.ingest import ingested_columns
+    from terroir.sources import weather as W
+    from terroir.sources.messages import read_messages
+    from tests.conftest import data_dir
+
+    base = _fresh(spark)
+    readings = common.readings(spark, data_dir("sf0.001"))
+    first, second = readings.where("id < '1000000000300'"), readings.where("id >= '1000000000300' OR id IS NULL")
+    dim = W.merge_weather_calls(spark, f"{base}/weather", common.weather_calls(spark, data_dir("sf0.001")))
+    land(first, f"{base}/in", "f1", 1000)
+    drain(jobs.start_ingest(spark, f"{base}/in", dim, f"{base}/out", f"{base}/ck"))
+    land(second, f"{base}/in", "f2", 2000)
+    drain(jobs.start_ingest(spark, f"{base}/in", dim, f"{base}/out", f"{base}/ck"))
+    drain(jobs.start_ingest(spark, f"{base}/in", dim, f"{base}/out", f"{base}/ck"))
+    got = ingested_columns(flatten_envelope(read_messages(spark, f"{base}/out", fmt="text"), full=True))
+    assert got.count() == readings.count()
+    assert got.select("id").exceptAll(readings.select("id")).count() == 0
