@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIOD = 7
@@ -25,20 +25,26 @@ def daily_series(daily: DataFrame, value: str = "mean_moisture") -> DataFrame:
     """Each site's series from its first to last non-null day, gaps carried forward.
 
     Returns ``site_id``, ``y`` (array of doubles, one per day) and
-    ``last_date``.
+    ``last_date``. One grouped pass collects a site's known days (bounded
+    by the calendar) in date order; each value is then repeated until the
+    next known day, which fills missing and null days with the previous
+    value.
     """
     known = daily.where(F.col(value).isNotNull())
-    spans = known.groupBy("site_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    days = spans.select("site_id", F.explode(F.sequence("first", "last")).alias("date"))
-    filled = days.join(known.select("site_id", "date", value), ["site_id", "date"], "left")
-    w = Window.partitionBy("site_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = filled.withColumn("y", F.last(value, ignorenulls=True).over(w))
-    return filled.groupBy("site_id").agg(
-        F.sort_array(F.collect_list(F.struct("date", "y"))).alias("points")
-    ).select(
+    pts = known.groupBy("site_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("date"), F.col(value).alias("y")))).alias("pts")
+    )
+    size = F.size("pts")
+
+    def run(i: Column) -> Column:
+        here = F.element_at("pts", i + 1)
+        gap = F.when(i < size - 1, F.datediff(F.element_at("pts", i + 2)["date"], here["date"])).otherwise(F.lit(1))
+        return F.array_repeat(here["y"], gap)
+
+    return pts.select(
         "site_id",
-        F.transform("points", lambda p: p["y"]).alias("y"),
-        F.element_at("points", -1)["date"].alias("last_date"),
+        F.flatten(F.transform(F.sequence(F.lit(0), size - 1), run)).alias("y"),
+        F.element_at("pts", -1)["date"].alias("last_date"),
     )
 
 
