@@ -164,3 +164,13 @@ def test_compaction_keeps_the_current_rows(spark):
     append_sensor_data(rows.where("site_id = 'A'"), f"{base}/t", "a")
     compacted = compact_sensor_table(spark, f"{base}/t", f"{base}/c")
     assert compacted.count() == 9 and compacted.exceptAll(rows).count() == 0
+
+
+def test_query_sensor_data_binds_arguments(spark):
+    from terroir.sources.sensor_table import query_sensor_data
+
+    rows = build_sensor_data(golden_messages(spark))
+    sql = "SELECT count(*) AS n FROM sensor_data WHERE site_id = :site"
+    assert query_sensor_data(spark, rows, sql, {"site": "A"}).first()["n"] == 6
+    # A made-up argument that would widen the match if it were spliced into the text.
+    assert query_sensor_data(spark, rows, sql, {"site": "A' OR '1'='1"}).first()["n"] == 0
