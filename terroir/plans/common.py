@@ -56,6 +56,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
 
 
+def _completed_sibling(spark: SparkSession, path: str) -> str | None:
+    """A finished load written beside an unfinished one (``<path>-<id>``), if any."""
+    jvm, jsc = spark._jvm, spark._jsc
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}-*/_SUCCESS")
+    found = pattern.getFileSystem(jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted(str(st.getPath().getParent().toString()) for st in (found or []))
+    return names[0] if names else None
+
+
 def sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor table built from the folder's messages, stored once per input.
 
@@ -73,13 +82,20 @@ def sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     cached = _LOADED.get(path)
     if cached is not None and cached.sparkSession is spark:
         return cached
-    target = path
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        if _exists(spark, path):
-            # An unfinished load (a crash, or another writer): leave it be
-            # and load into a folder of this run's own.
+    target = path if _exists(spark, f"{path}/_SUCCESS") else (_completed_sibling(spark, path) or path)
+    if not _exists(spark, f"{target}/_SUCCESS"):
+        rows = build_sensor_data(messages(spark, data_dir))
+        try:
+            if _exists(spark, path):
+                raise FileExistsError(path)
+            write_sensor_table(rows, target)
+        except Exception as exc:
+            # An unfinished load (a crash) or another writer got there
+            # first: leave that folder be and load into one of this run's own.
+            if not isinstance(exc, FileExistsError) and "PATH_ALREADY_EXISTS" not in str(exc):
+                raise
             target = f"{path}-{uuid.uuid4().hex}"
-        write_sensor_table(build_sensor_data(messages(spark, data_dir)), target)
+            write_sensor_table(rows, target)
     table = read_sensor_table(spark, target)
     _LOADED[path] = table
     return table
