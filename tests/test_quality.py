@@ -30,7 +30,7 @@ def test_reading_quality_counts_each_reason(spark):
 
 def test_late_messages_measures_delay_from_the_reading_instant(spark):
     # Made-up deliveries: on time, two hours late, three days late, and no offset.
-    at = dt.datetime(2024, 1, 1, 0, 0)
+    at = dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
     cases = [
         (at + dt.timedelta(minutes=5), "2024-01-01T11:00:00+11:00"),
         (at + dt.timedelta(hours=2), "2024-01-01T11:00:00+11:00"),
