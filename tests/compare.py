@@ -23,7 +23,11 @@ def canonical(value):
     if isinstance(value, Decimal):
         return float(f"{float(value):.9g}")
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat(sep=" ")
+        # Spark returns instants as naive local times of this process;
+        # bring zone-aware values to the same form.
+        if value.tzinfo is not None:
+            value = value.astimezone().replace(tzinfo=None)
+        return value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
