@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 local time: date, 'T' or one space, HH:mm:ss, an optional fraction
 # of one to six digits and an optional 'Z' or +HH:MM / -HH:MM offset.
 LOCAL_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# White space of any kind around a text, no-break and wide spaces included.
+SURROUNDING_SPACE = r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -31,7 +35,7 @@ def numeric_value(text: Column | str) -> Column:
     number (``n/a``, ``16,5``, fault messages) is null, and so are NaN and
     values that overflow to infinity. ``-9999`` stays a number.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = F.regexp_replace(_col(text), SURROUNDING_SPACE, "")
     d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
@@ -39,11 +43,20 @@ def numeric_value(text: Column | str) -> Column:
 def exact_decimal(text: Column | str, scale: int = 12) -> Column:
     """The number in ``text`` as ``decimal(38, scale)``, for exact sums.
 
-    Null when the text is not a number or does not fit; callers fall back to
-    double arithmetic in that case.
+    Null when the text is not a number, does not fit or would lose digits;
+    callers fall back to double arithmetic in that case.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(f"decimal(38,{scale})"))
+    t = F.regexp_replace(_col(text), SURROUNDING_SPACE, "")
+    return F.when(t.rlike(NUMBER_PATTERN), _lossless(t.try_cast(f"decimal(38,{scale})"), t.try_cast("double")))
+
+
+def lossless_decimal(value: Column, scale: int) -> Column:
+    """A double as ``decimal(38, scale)``, null when that would change it."""
+    return _lossless(value.try_cast(f"decimal(38,{scale})"), value)
+
+
+def _lossless(decimal: Column, value: Column) -> Column:
+    return F.when(decimal.cast("double") == value, decimal)
 
 
 def calendar_date(text: Column | str) -> Column:
@@ -109,7 +122,17 @@ def ntz_from_wall_micros(micros: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hh, mi, sec)
 
 
+def json_values(text: Column | str, schema: T.StructType) -> Column:
+    """The JSON objects that make up ``text``, as an array of ``schema``.
+
+    Parsed inside brackets, so that text after the first object is read too:
+    the text is one JSON object exactly when the array has one element that
+    is not null. Other text gives null, no element or several.
+    """
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is a JSON object, false for other text, null for null."""
-    t = _col(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull())
+    found = json_values(text, T.StructType([T.StructField("_", T.StringType())]))
+    return F.when(_col(text).isNotNull(), F.coalesce((F.size(found) == 1) & F.get(found, 0).isNotNull(), F.lit(False)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.operators.envelope import split_local_time
-from terroir.sources.weather import broadcast_if_small
 
 
 def enrich_with_weather(readings: DataFrame, dimension: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -21,6 +20,6 @@ def enrich_with_weather(readings: DataFrame, dimension: DataFrame, columns: list
     r = readings if "date" in readings.columns else split_local_time(readings)
     wanted = columns or [c for c in dimension.columns if c != "date"]
     dim = dimension.select("date", *wanted, F.lit(True).alias("__has_weather"))
-    return r.join(broadcast_if_small(dim), "date", "left").withColumn(
+    return r.join(dim, "date", "left").withColumn(
         "__has_weather", F.coalesce(F.col("__has_weather"), F.lit(False))
     )

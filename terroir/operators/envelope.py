@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.parsing import calendar_date, is_json_object, local_time_parts
+from terroir.functions.parsing import calendar_date, json_values, local_time_parts
 from terroir.schemas import (
     FLAT_COLUMNS,
     FULL_ENVELOPE_SCHEMA,
@@ -70,8 +70,9 @@ def parse_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
     """
     schema = FULL_ENVELOPE_SCHEMA if full else TRANSFORM_ENVELOPE_SCHEMA
     daily = [n for n, _ in WEATHER_DAILY] if full else TRANSFORM_DAILY
-    obj = is_json_object("value")
-    env = F.when(obj, F.from_json(F.col("value"), schema))
+    parsed = messages.withColumn("__found", json_values("value", schema))
+    parsed = parsed.withColumn("__env", F.when(F.size("__found") == 1, F.get("__found", F.lit(0))))
+    env = F.col("__env")
     w = env["weather_data"]
     cols = (
         [env["sensor_data"][c].alias(c) for c in SENSOR_FIELDS]
@@ -80,9 +81,7 @@ def parse_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
         + [w["daily"][n].alias(f"daily_{n}") for n in daily]
     )
     keep = [c for c in ("received_at",) if c in messages.columns]
-    return messages.select(
-        *keep, *cols, F.when(~obj, F.col("value")).alias("_corrupt_record")
-    )
+    return parsed.select(*keep, *cols, F.when(env.isNull(), F.col("value")).alias("_corrupt_record"))
 
 
 def flatten_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
@@ -94,7 +93,12 @@ def flatten_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
     """
     daily = [n for n, _ in WEATHER_DAILY] if full else TRANSFORM_DAILY
     schema = FULL_ENVELOPE_SCHEMA if full else TRANSFORM_ENVELOPE_SCHEMA
-    env = F.from_json(F.col("value"), schema)
+    keep = [F.col(c) for c in ("received_at",) if c in messages.columns]
+    # Exploding the one object of a message drops all other messages, so that
+    # each value is parsed once.
+    found = messages.select(*keep, json_values("value", schema).alias("__found"))
+    parsed = found.select(*keep, F.explode(F.when(F.size("__found") == 1, F.col("__found"))).alias("__env"))
+    env = F.col("__env")
     w = env["weather_data"]
     cols = (
         [env["sensor_data"][c].alias(c) for c in FLAT_COLUMNS[:11]]
@@ -102,8 +106,7 @@ def flatten_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
         + [w["daily_units"][n].alias(f"daily_units_{n}") for n in daily]
         + [w["daily"][n].alias(f"daily_{n}") for n in daily]
     )
-    keep = [F.col(c) for c in ("received_at",) if c in messages.columns]
-    return messages.where(is_json_object("value")).select(*cols, *keep)
+    return parsed.where(env.isNotNull()).select(*cols, *keep)
 
 
 def daily_scalars(flat: DataFrame) -> DataFrame:

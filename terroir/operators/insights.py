@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terroir.functions import metrics as m
-from terroir.functions.parsing import exact_decimal
+from terroir.functions.parsing import exact_decimal, lossless_decimal
 
 MEAN_SCALE = 12  # scale of exact decimal sums behind means
 TOTAL_SCALE = 9  # scale of exact decimal sums of weather values
@@ -107,7 +107,7 @@ def site_daily_alerts(alert_rows: DataFrame) -> DataFrame:
 
 def _running(values: Column) -> Column:
     w = Window.partitionBy("site_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dec = values.try_cast(f"decimal(38,{TOTAL_SCALE})")
+    dec = lossless_decimal(values, TOTAL_SCALE)
     exact = F.when(F.count(dec).over(w) == F.count(values).over(w), F.try_sum(dec).over(w).cast("double"))
     return F.coalesce(exact, F.sum(values).over(w))
 

@@ -108,10 +108,23 @@ def match(
     return rows.where(cond)
 
 
+def _newest_dates(rows: DataFrame, n: int) -> DataFrame:
+    """``rows`` of the newest dates that hold ``n`` of them; all rows when there are fewer.
+
+    Counting reads the filtered columns only; the dates found then prune the
+    partitions from which whole rows are read.
+    """
+    newest = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = rows.where(F.col("date").isNotNull()).groupBy("date").count()
+    found = days.withColumn("rows", F.sum("count").over(newest)).where(F.col("rows") >= n).agg(F.max("date")).first()
+    return rows if found[0] is None else rows.where(F.col("date") >= F.lit(found[0]))
+
+
 def latest_rows(rows: DataFrame, n: int = DEFAULT_N, per: list[str] | None = None) -> DataFrame:
     """The ``n`` newest rows, or with ``per`` the ``n`` newest of every group.
 
-    Without ``per`` this is a distributed top-k: each task keeps its own
+    Without ``per`` this is a distributed top-k over the newest dates that
+    hold ``n`` rows: each task keeps its own
     ``n`` and one task merges them. With ``per`` (for instance
     ``["site_id"]``) every group is answered in the same job, ranked 1..n in
     a ``rank`` column; the rank filter becomes a per-task group limit before
@@ -119,7 +132,7 @@ def latest_rows(rows: DataFrame, n: int = DEFAULT_N, per: list[str] | None = Non
     whose group keys are null are left out.
     """
     if not per:
-        return rows.orderBy(*newest_first()).limit(n)
+        return _newest_dates(rows, n).orderBy(*newest_first()).limit(n)
     w = Window.partitionBy(*per).orderBy(*newest_first())
     keyed = rows
     for c in per:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terroir.functions import metrics as m
-from terroir.functions.parsing import calendar_date, exact_decimal, numeric_value
+from terroir.functions.parsing import calendar_date, exact_decimal, lossless_decimal, numeric_value
 from terroir.operators.envelope import daily_scalars, flatten_envelope
 from terroir.operators.series import lagged_difference, partition_columns
 from terroir.schemas import SENSOR_TABLE_COLUMNS
@@ -24,7 +24,7 @@ VALUE_SCALE = 12
 def exact_mean(values: Column, decimals: Column) -> Column:
     """Mean computed from exact decimal sums, rounded once to double.
 
-    Falls back to the double mean when a value does not fit the decimal
+    Falls back to the double mean when a value does not fit the decimal unchanged
     (the decimal count then differs from the double count) or the decimal
     sum overflows.
     """
@@ -38,7 +38,7 @@ def exact_mean(values: Column, decimals: Column) -> Column:
 
 def exact_sum(values: Column, scale: int = 9) -> Column:
     """Sum of doubles through ``decimal(38, scale)``; null when all are null."""
-    dec = values.try_cast(f"decimal(38,{scale})")
+    dec = lossless_decimal(values, scale)
     return F.coalesce(F.when(F.count(dec) == F.count(values), F.try_sum(dec).cast("double")), F.sum(values))
 
 
@@ -111,7 +111,7 @@ def attach_site_aggregates(
     )
 
     def total(c: str) -> Column:
-        dec = F.col(c).try_cast("decimal(38,9)")
+        dec = lossless_decimal(F.col(c), 9)
         return F.coalesce(
             F.when(F.count(dec).over(w) == F.count(c).over(w), F.try_sum(dec).over(w).cast("double")),
             F.sum(c).over(w),

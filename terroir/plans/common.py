@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.operators.metrics import build_sensor_data
-from terroir.session import shared_dir, table_path
+from terroir.session import run_dir, table_path
 from terroir.sources.messages import read_messages
 from terroir.sources.readings import read_readings
 from terroir.sources.sensor_table import read_sensor_table, write_sensor_table
@@ -32,10 +31,6 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOOKUP_REQUESTS_SCHEMA).parquet(table_path(data_dir, "lookup_requests"))
 
 
-# Version of the stored table's layout; part of its folder name.
-LAYOUT = "v2"
-
-
 def _fingerprint(spark: SparkSession, path: str) -> str | None:
     """Qualified path, size and modification time of an input, hashed."""
     jvm = getattr(spark, "_jvm", None)
@@ -50,57 +45,25 @@ def _fingerprint(spark: SparkSession, path: str) -> str | None:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm, jsc = spark._jvm, spark._jsc
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
-
-
-def _completed_sibling(spark: SparkSession, path: str) -> str | None:
-    """A finished load written beside an unfinished one (``<path>-<id>``), if any."""
-    jvm, jsc = spark._jvm, spark._jsc
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}-*/_SUCCESS")
-    found = pattern.getFileSystem(jsc.hadoopConfiguration()).globStatus(pattern)
-    names = sorted(str(st.getPath().getParent().toString()) for st in (found or []))
-    return names[0] if names else None
+def sensor_rows(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The stored sensor table at ``table``, or one built from the folder's messages.
 
-
-def sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor table built from the folder's messages, stored once per input.
-
-    The transform's output is written (clustered by date and site) under the
-    shared folder, keyed by the input's path, size and modification time, and
-    later jobs read it back: lookups then prune date partitions and skip row
-    groups by site instead of recomputing the transform. Without a JVM
-    gateway the rows are computed in the plan.
+    A built table is written once per input and process, clustered by date
+    and site, so that several lookups in one session share it. Later
+    processes build their own; to keep one, store it with a job such as
+    ``readings_to_sensor_data`` and pass its path.
     """
-    src = table_path(data_dir, "sensor_messages")
-    key = _fingerprint(spark, src)
-    if key is None:
+    if table is not None:
+        return read_sensor_table(spark, table)
+    key = (spark.conf.get("spark.app.id", ""), _fingerprint(spark, table_path(data_dir, "sensor_messages")))
+    if key[1] is None:
         return build_sensor_data(messages(spark, data_dir))
-    path = f"{shared_dir(spark)}/terroir/sensor_data/{LAYOUT}-{key}"
-    cached = _LOADED.get(path)
-    if cached is not None and cached.sparkSession is spark:
-        return cached
-    target = path if _exists(spark, f"{path}/_SUCCESS") else (_completed_sibling(spark, path) or path)
-    if not _exists(spark, f"{target}/_SUCCESS"):
-        rows = build_sensor_data(messages(spark, data_dir))
-        try:
-            if _exists(spark, path):
-                raise FileExistsError(path)
-            write_sensor_table(rows, target)
-        except Exception as exc:
-            # An unfinished load (a crash) or another writer got there
-            # first: leave that folder be and load into one of this run's own.
-            if not isinstance(exc, FileExistsError) and "PATH_ALREADY_EXISTS" not in str(exc):
-                raise
-            target = f"{path}-{uuid.uuid4().hex}"
-            write_sensor_table(rows, target)
-    table = read_sensor_table(spark, target)
-    _LOADED[path] = table
-    return table
-
-
-# Stored tables already listed in this process, by path; reusing the
-# DataFrame reuses its file listing.
-_LOADED: dict[str, DataFrame] = {}
+    if key not in _BUILT:
+        path = run_dir(spark, "sensor_data")
+        write_sensor_table(build_sensor_data(messages(spark, data_dir)), path)
+        _BUILT[key] = path
+    return read_sensor_table(spark, _BUILT[key])
+
+
+# Tables built in this process, by application and input.
+_BUILT: dict[tuple[str, str | None], str] = {}

@@ -154,11 +154,11 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_columns(flat)
 
 
-def readings_to_sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and archive calls to the stored sensor table, in one run."""
+def readings_to_sensor_data(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Readings and archive calls to the sensor table stored at ``table`` (a new one by default), in one run."""
     run = run_dir(spark, "readings_to_sensor_data")
     calls = common.weather_calls(spark, data_dir)
     return run_readings_to_sensor_data(
         spark, common.readings(spark, data_dir), archive_fetcher(calls),
-        f"{run}/weather", f"{run}/messages", f"{run}/sensor_data", batch_id="readings",
+        f"{run}/weather", f"{run}/messages", table or f"{run}/sensor_data", batch_id="readings",
     )

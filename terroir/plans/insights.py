@@ -12,65 +12,65 @@ from terroir.session import run_dir
 from terroir.sources.versions import read_latest, write_version
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.sensor_rows(spark, data_dir)
+def _rows(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return common.sensor_rows(spark, data_dir, table)
 
 
-def site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One row per site and day."""
-    return I.site_daily(_rows(spark, data_dir))
+    return I.site_daily(_rows(spark, data_dir, table))
 
 
-def irrigation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def irrigation_status(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Irrigation class of every reading."""
-    return I.irrigation_status(_rows(spark, data_dir))
+    return I.irrigation_status(_rows(spark, data_dir, table))
 
 
-def water_stress_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_stress_flag(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Water stress flag of every reading."""
-    return I.water_stress_flag(_rows(spark, data_dir))
+    return I.water_stress_flag(_rows(spark, data_dir, table))
 
 
-def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Every alert the readings raise."""
-    return I.alerts(_rows(spark, data_dir))
+    return I.alerts(_rows(spark, data_dir, table))
 
 
-def site_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily_alerts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Alert counts per site, day and rule."""
-    return I.site_daily_alerts(I.alerts(_rows(spark, data_dir)))
+    return I.site_daily_alerts(I.alerts(_rows(spark, data_dir, table)))
 
 
-def running_etc(spark: SparkSession, data_dir: str, kc: float = 1.0) -> DataFrame:
+def running_etc(spark: SparkSession, data_dir: str, kc: float = 1.0, table: str | None = None) -> DataFrame:
     """Running crop evapotranspiration per site."""
-    return I.running_etc(I.site_daily(_rows(spark, data_dir)), kc)
+    return I.running_etc(I.site_daily(_rows(spark, data_dir, table)), kc)
 
 
-def running_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_rainfall(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Running rainfall per site."""
-    return I.running_rainfall(I.site_daily(_rows(spark, data_dir)))
+    return I.running_rainfall(I.site_daily(_rows(spark, data_dir, table)))
 
 
-def moisture_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_variability(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Spread of moisture per site and day."""
-    return I.moisture_variability(_rows(spark, data_dir))
+    return I.moisture_variability(_rows(spark, data_dir, table))
 
 
-def site_daily_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily_water_balance(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The daily dashboard table, written for dashboards and read back."""
     path = f"{run_dir(spark, 'water_balance')}/site_daily_water_balance"
-    write_version(I.site_daily_water_balance(_rows(spark, data_dir)), path)
+    write_version(I.site_daily_water_balance(_rows(spark, data_dir, table)), path)
     return read_latest(spark, path)
 
 
-def ets_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ets_fit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One fitted Holt-Winters model per site."""
-    return FC.ets_fit(I.site_daily(_rows(spark, data_dir)))
+    return FC.ets_fit(I.site_daily(_rows(spark, data_dir, table)))
 
 
-def ets_forecast(spark: SparkSession, data_dir: str, horizon: int = FC.HORIZON) -> DataFrame:
+def ets_forecast(spark: SparkSession, data_dir: str, horizon: int = FC.HORIZON, table: str | None = None) -> DataFrame:
     """Seven-day moisture forecasts per site."""
-    return FC.ets_forecast(FC.ets_fit(I.site_daily(_rows(spark, data_dir))), horizon)
+    return FC.ets_forecast(FC.ets_fit(I.site_daily(_rows(spark, data_dir, table))), horizon)
 
 
 def run_forecast(messages: DataFrame, models_path: str, forecasts_path: str, horizon: int = FC.HORIZON) -> None:

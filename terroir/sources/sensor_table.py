@@ -1,25 +1,19 @@
-"""The stored sensor table: Parquet partitioned by date and batch.
-
-Batches are appended under ``date=.../batch_id=.../attempt=...``. Each write
-of a batch is a new attempt with a time-ordered id, and readers keep only
-the newest attempt of every batch: writing a batch id again replaces that
-batch (a retried micro-batch or a rerun of a load leaves one copy) without
-deleting anything, while a new batch id adds rows. Readers see the 35
-columns by name; filters on ``date`` prune partitions and filters on
-``site_id`` reach the Parquet row groups.
+"""The stored sensor table: Parquet partitioned by date, made of batches.
+
+Writing a batch id again replaces that batch (a retried micro-batch or a rerun
+of a load leaves one copy) without deleting anything, while a new batch id
+adds rows; see ``terroir.sources.batches``. Readers see the 35 columns by name;
+filters on ``date`` prune partitions and filters on ``site_id`` reach the
+Parquet row groups.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terroir.schemas import SENSOR_TABLE_COLUMNS, SENSOR_TABLE_SCHEMA
-from terroir.sources.versions import latest_attempts, new_id
+from terroir.sources.batches import append_batches, read_batches
 
-BATCH_COLUMN = "batch_id"
-ATTEMPT_COLUMN = "attempt"
 VIEW_NAME = "sensor_data"
 
 
@@ -33,34 +27,24 @@ def append_sensor_data(rows: DataFrame, path: str, batch_id: str | Column, rebal
     rather than one file per task. A small micro-batch, already packed into
     a task or two, may skip that shuffle (``rebalance=False``).
     """
-    bid = F.lit(batch_id) if isinstance(batch_id, str) else batch_id
-    attempt = F.lit(new_id()).alias(ATTEMPT_COLUMN)
-    out = rows.select(*SENSOR_TABLE_COLUMNS, bid.cast("string").alias(BATCH_COLUMN), attempt)
-    out = _clustered(out, BATCH_COLUMN) if rebalance else out
-    out.write.mode("append").partitionBy("date", BATCH_COLUMN, ATTEMPT_COLUMN).parquet(path)
+    out = rows.select(*SENSOR_TABLE_COLUMNS)
+    append_batches(_clustered(out) if rebalance else out, path, batch_id, partition_by=("date",))
 
 
-def _clustered(rows: DataFrame, *first: str) -> DataFrame:
+def _clustered(rows: DataFrame) -> DataFrame:
     # Files sorted by site then time let Parquet row-group statistics skip
     # most of a date's files for a one-site lookup.
-    return rows.hint("rebalance", "date").sortWithinPartitions("date", *first, "site_id", "probe_id", "local_time")
+    return rows.hint("rebalance", "date").sortWithinPartitions("date", "site_id", "probe_id", "local_time")
 
 
 def write_sensor_table(rows: DataFrame, path: str) -> None:
-    """Write a full load of sensor rows as a new table, partitioned by date.
-
-    Rows are rebalanced on date and sorted by site and time within each
-    file, as ``append_sensor_data`` does. Fails if the table exists.
-    """
-    _clustered(rows.select(*SENSOR_TABLE_COLUMNS)).write.mode("errorifexists").partitionBy("date").parquet(path)
+    """Write a full load of sensor rows as the first batch of the table at ``path``."""
+    append_sensor_data(rows, path, "full load")
 
 
 def read_sensor_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table's 35 columns, newest attempt of every batch."""
-    extra = [T.StructField(c, T.StringType(), True) for c in (BATCH_COLUMN, ATTEMPT_COLUMN)]
-    table = spark.read.schema(T.StructType([*SENSOR_TABLE_SCHEMA.fields, *extra])).parquet(path)
-    keep = latest_attempts(table, BATCH_COLUMN, ATTEMPT_COLUMN)
-    return (table if keep is None else table.where(keep)).select(*SENSOR_TABLE_COLUMNS)
+    """The stored table's 35 columns, newest finished write of every batch."""
+    return read_batches(spark, path, SENSOR_TABLE_SCHEMA)
 
 
 def compact_sensor_table(spark: SparkSession, path: str, out: str) -> DataFrame:

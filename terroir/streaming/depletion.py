@@ -1,9 +1,10 @@
 """The site depletion rate on a stream, carried across micro-batches.
 
 A ``lag`` is not available on streams, so each site keeps state: its last
-emitted value and the rows that are not yet final. A row becomes final once
-the watermark (the largest event time seen, less the delay) passes its
-event time: no later accepted row can precede it. Final rows are emitted in
+emitted value and the rows that are not yet final. Rows become final by whole
+days, once the watermark (the largest event time seen, less the delay) has
+passed the end of their day: the series is ordered by ``local_time`` as text,
+which agrees with time between days but not always within one. Final rows are emitted in
 (local_time, id) order, each differenced against its predecessor, and the
 last value is kept for the next batch. An event-time timeout wakes quiet
 sites when the watermark passes their pending rows. Rows that arrive
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from terroir.functions.parsing import numeric_value
+from terroir.functions.parsing import MICROS_PER_DAY, numeric_value
 from terroir.operators.envelope import flatten_envelope
 from terroir.sources.messages import read_message_stream
 from terroir.streaming.common import start_file_sink, start_with_state_partitions
@@ -57,9 +58,10 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     pending["wall_micros"] = pending["wall_micros"].astype("int64")
     pending["v"] = pending["v"].astype("float64")
 
-    # A row is final once the watermark has passed it: every row still to
-    # be accepted is at or after the watermark, so none can precede it.
-    final = pending["wall_micros"] < watermark_us
+    # A day is final once the watermark has passed its end: every row still
+    # to be accepted belongs to a later day, so none can precede it.
+    day_end = (pending["wall_micros"] // MICROS_PER_DAY + 1) * MICROS_PER_DAY
+    final = day_end <= watermark_us
     ready = pending[final].sort_values(_ORDER, na_position="first", kind="stable")
     rest = pending[~final]
 
@@ -84,7 +86,7 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     )
     state.update((bool(has_last), last_v, rest_json))
     if len(rest):
-        state.setTimeoutTimestamp(max(int(rest["wall_micros"].min()) // 1000, watermark_ms))
+        state.setTimeoutTimestamp(max(int(day_end[~final].min()) // 1000, watermark_ms + 1))
     if out is not None:
         yield out
 

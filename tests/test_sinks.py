@@ -134,9 +134,9 @@ def test_rewrites_keep_earlier_files(spark):
     rows = build_sensor_data(golden_messages(spark)).cache()
     path = f"{_fresh(spark)}/sensor_data"
     append_sensor_data(rows, path, "a")
-    before = set(spark.read.parquet(path).inputFiles())
+    before = set(spark.read.parquet(f"{path}/rows").inputFiles())
     append_sensor_data(rows, path, "a")
-    after = set(spark.read.parquet(path).inputFiles())
+    after = set(spark.read.parquet(f"{path}/rows").inputFiles())
     assert before < after
     assert read_sensor_table(spark, path).count() == 9
 
