@@ -37,8 +37,8 @@ def _bit(digest: Column, probe: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(probe)), F.lit(BLOCK_BITS)).cast("int")
 
 
-def repeated_filter(digests: DataFrame) -> DataFrame:
-    """Bloom filter blocks ``(block, bits)`` of the slots hit more than once.
+def repeated_filter(digests: DataFrame, hits: int = 2) -> DataFrame:
+    """Bloom filter blocks ``(block, bits)`` of the slots hit at least ``hits`` times.
 
     ``digests`` has one column, ``digest``. Only slot numbers and their
     counts move, combined per task first, so a text with very many copies
@@ -48,12 +48,12 @@ def repeated_filter(digests: DataFrame) -> DataFrame:
         _block(F.col("digest")).alias("block"),
         F.explode(F.array(*[_bit(F.col("digest"), p) for p in range(PROBES)])).alias("bit"),
     )
-    repeated = slots.groupBy("block", "bit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = slots.groupBy("block", "bit").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hits)
     return repeated.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
 
 
 def flag_possible_copies(rows: DataFrame, digest: str, blooms: DataFrame, flag: str) -> DataFrame:
-    """``rows`` with boolean ``flag``: false only if no other row has the same ``digest``."""
+    """``rows`` with boolean ``flag``: false only if ``digest`` is not in the filter."""
     block, bits = unused_name("bloom_block", rows.columns), unused_name("bloom_bits", rows.columns)
     blooms = F.broadcast(blooms.select(F.col("block").alias(block), F.col("bits").alias(bits)))
 

@@ -303,7 +303,8 @@ def pack_documents(
             for doc, tokens, tail, ids, part, nth in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = wide(ids, tail)
                 for at, size, sequence, offset in plan.pieces(tail, first_rank[tail, part] + nth - 1):
-                    rows.append((doc, tokens - tail + at, size, tokens, sequence, offset, ids[4 * at : 4 * (at + size)]))
+                    piece = ids[4 * at : 4 * (at + size)]
+                    rows.append((doc, tokens - tail + at, size, tokens, sequence, offset, piece))
             yield batch_of(rows, batch)
 
     full = (

@@ -157,7 +157,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def step(state: Column, span: Column) -> Column:
         mask = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
         before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        text = F.when(span["start"] >= state["at"], F.concat(state["text"], before, mask)).otherwise(state["text"])
+        longer = F.concat(state["text"], before, mask)
+        text = F.when(span["start"] >= state["at"], longer).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))

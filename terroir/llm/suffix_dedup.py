@@ -9,7 +9,8 @@ follow from the sampled one ahead of them:
   all that start within some ``LENGTH``-byte string. The choice depends on the
   bytes alone, so equal strings contain a sampled position at the same distance.
 * Spark groups the samples by those seeds. Each carries the stretch of text that
-  holds every string it was chosen in.
+  holds every string it was chosen in. Stretches travel in compressed blocks, and
+  of equal ones in one part of the corpus only those of the first document travel.
 * Inside a group, strings are named by triples: three 8-byte words give the name
   of 24 bytes, and three such names that of the whole string. Strings are sorted
   by name and neighbours are compared byte by byte.
@@ -19,7 +20,7 @@ Every string that also starts in a document with a smaller id is covered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.llm.exact_dedup import flag_possible_copies, repeated_filter
 from terroir.llm.tables import documents, stored, text_of
 
 LENGTH = 50
@@ -34,10 +36,11 @@ SEED = 16
 STARTS = LENGTH - SEED + 1  # seeds that start within one string
 WIDTH = LENGTH + STARTS - 1  # longest stretch a sample stands for
 CHUNK = 1 << 21  # bytes handled at a time; a longer document is handled whole
+BUCKET_BYTES = 1 << 24  # text whose samples are compared in one task
 GROUP_ROWS = 50_000
 LAST = 2**63 - 1  # order of documents without an id
 
-SAMPLE = "seed long, doc long, row long, start long, ahead int, stretch binary"
+RUNS = ("doc", "row", "start", "stop")
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -86,26 +89,71 @@ def sample(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return chosen[new], hashes[chosen[new]], strings[new], strings[last]
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc, row = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc", "row"))
-        lengths = np.array([len(x) for x in batch.column("bytes").to_pylist()], "i8")
-        at = 0
-        while at < len(lengths):
-            upto = at + max(1, int(np.searchsorted(np.cumsum(lengths[at:]), CHUNK)))
-            texts = batch.column("bytes").slice(at, upto - at).to_pylist()
-            data = np.frombuffer(b"".join(texts) + bytes(8), "u1")
-            ends = np.cumsum(lengths[at:upto])
-            seeds, hashes, first, last = sample(data, ends)
-            owner = np.searchsorted(ends, first, side="right")
-            begin = (ends - lengths[at:upto])[owner]
-            stretches = data.tobytes()
-            yield pa.record_batch({
-                "seed": hashes.view("i8"), "doc": doc[at:upto][owner], "row": row[at:upto][owner],
-                "start": first - begin, "ahead": (seeds - first).astype("i4"),
-                "stretch": pa.array([stretches[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())], "binary"),
-            })
-            at = upto
+def _later_copies(
+    words: np.ndarray, first: np.ndarray, last: np.ndarray, ahead: np.ndarray, doc: np.ndarray
+) -> np.ndarray:
+    """Whether an equal stretch belongs to a document with a smaller id."""
+    names = name(string_names(words, first), string_names(words, last), (64 * (last - first) + ahead).astype("u8"))
+    _, group = np.unique(names, return_inverse=True)
+    least = np.full(group.max(initial=-1) + 1, LAST)
+    np.minimum.at(least, group, doc)
+    return doc > least[group]
+
+
+def _blocks(columns: dict[str, pa.Array], bucket: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """The rows of each bucket as a compressed Arrow stream."""
+    order = np.argsort(bucket, kind="stable")
+    rows = pa.record_batch(columns).take(pa.array(order))
+    buckets, heads = np.unique(bucket[order], return_index=True)
+    for number, start, stop in zip(buckets.tolist(), heads, [*heads[1:], len(bucket)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(rows.slice(start, stop - start))
+        yield number, sink.getvalue().to_pybytes()
+
+
+def _samples(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def chunk(texts: list[bytes], doc: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        bytes_ = b"".join(texts) + bytes(8)
+        data, lengths = np.frombuffer(bytes_, "u1"), np.array([len(x) for x in texts], "i8")
+        ends = np.cumsum(lengths)
+        seeds, hashes, first, last = sample(data, ends)
+        owner = np.searchsorted(ends, first, side="right")
+        start, ahead = first - (ends - lengths)[owner], seeds - first
+        doc, row, bucket = doc[owner], row[owner], (hashes % np.uint64(buckets)).astype("i4")
+        late = _later_copies(words_at(data), first, last, ahead, doc)
+        if late.any():
+            stop = start + last - first + LENGTH
+            yield from _blocks(dict(zip(RUNS, (pa.array(x[late]) for x in (doc, row, start, stop)))), bucket[late])
+        kept = ~late
+        if kept.any():
+            stretches = [bytes_[a : b + LENGTH] for a, b in zip(first[kept].tolist(), last[kept].tolist())]
+            yield from _blocks({
+                "doc": pa.array(doc[kept]), "row": pa.array(row[kept]), "start": pa.array(start[kept]),
+                "ahead": pa.array(ahead[kept].astype("i1")), "stretch": pa.array(stretches, "binary"),
+            }, bucket[kept])
+
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, row = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc", "row"))
+            sizes, at = np.cumsum([0, *(len(x) for x in batch.column("bytes").to_pylist())]), 0
+            while at < len(doc):
+                upto = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK, side="right")) - 1)
+                texts = batch.column("bytes").slice(at, upto - at).to_pylist()
+                for number, block in chunk(texts, doc[at:upto], row[at:upto]):
+                    yield pa.record_batch({"bucket": pa.array([number], "int32"), "block": pa.array([block], "binary")})
+                at = upto
+
+    return samples
+
+
+def string_names(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Names of the ``LENGTH``-byte strings that start at positions ``at``."""
+
+    def name_24(start: np.ndarray) -> np.ndarray:
+        return name(words[start], words[start + 8], words[start + 16])
+
+    return name(name_24(at), name_24(at + 24), name_24(at + LENGTH - 24))
 
 
 def covered_strings(doc: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,11 +164,7 @@ def covered_strings(doc: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray
     owner = np.repeat(np.arange(len(stretches)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = owner * WIDTH + offset
-
-    def name_24(start: np.ndarray) -> np.ndarray:
-        return name(words[start], words[start + 8], words[start + 16])
-
-    names = name(name_24(at), name_24(at + 24), name_24(at + LENGTH - 24))
+    names = string_names(words, at)
     order = np.lexsort((doc[owner], names))
     at, names, docs = at[order], names[order], doc[owner[order]]
     # Neighbours with one name are compared on all bytes.
@@ -133,41 +177,44 @@ def covered_strings(doc: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray
     return owner[found], offset[found]
 
 
-def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of covered bytes, from samples sorted by seed."""
-
-    def runs(table: pa.Table) -> pa.RecordBatch:
-        seed, doc = table["seed"].to_numpy(), table["doc"].to_numpy()
-        heads = np.flatnonzero(np.concatenate([[True], seed[1:] != seed[:-1]]))
+def _runs(table: pa.Table) -> pa.Table:
+    """Runs of covered bytes in the stretches of some seeds."""
+    doc = table["doc"].to_numpy()
+    owner, offset = covered_strings(doc, table["stretch"].to_pylist())
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(owner))[: len(first)] - 1
+    of, start = owner[first], table["start"].to_numpy()
+    columns = doc[of], table["row"].to_numpy()[of], start[of] + offset[first], start[of] + offset[last] + LENGTH
+    return pa.table(dict(zip(RUNS, columns)))
+
+
+def _compare(bucket: pa.Table) -> pa.Table:
+    """All covered runs that the blocks of one bucket hold or lead to."""
+    parts = [pa.ipc.open_stream(block).read_all() for block in bucket["block"].to_pylist()]
+    none = pa.table({name: pa.array([], "int64") for name in RUNS})
+    found = [none, *(part for part in parts if "stop" in part.column_names)]
+    if len(found) <= len(parts):
+        table = pa.concat_tables(part for part in parts if "stop" not in part.column_names).combine_chunks()
+        ends = np.cumsum([0, *(len(x) for x in table["stretch"].to_pylist())])[:-1]
+        words = words_at(np.frombuffer(b"".join(table["stretch"].to_pylist()) + bytes(8), "u1"))
+        at = ends + table["ahead"].to_numpy()
+        seed = name(words[at], words[at + 8], np.uint64(SEED))
+        order = np.argsort(seed, kind="stable")
+        seed, doc = seed[order], table["doc"].to_numpy()[order]
+        heads = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
         # A seed in one document only has nothing to cover.
         shared = np.maximum.reduceat(doc, heads) != np.minimum.reduceat(doc, heads)
-        keep = np.flatnonzero(np.repeat(shared, np.diff([*heads, len(seed)])))
-        table = table.take(pa.array(keep))
-        if not len(keep):
-            return pa.record_batch({"doc": seed[:0], "row": seed[:0], "start": seed[:0], "stop": seed[:0]})
-        owner, offset = covered_strings(doc[keep], table["stretch"].to_pylist())
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.concatenate([first[1:], [len(owner)]])[: len(first)] - 1
-        of, start = owner[first], table["start"].to_numpy()
-        return pa.record_batch({
-            "doc": table["doc"].to_numpy()[of], "row": table["row"].to_numpy()[of],
-            "start": start[of] + offset[first], "stop": start[of] + offset[last] + LENGTH,
-        })
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.num_rows for part in held) >= GROUP_ROWS:
-            table = pa.Table.from_batches(held)
-            seeds = table["seed"].to_numpy()
-            cut = int(np.searchsorted(seeds, seeds[-1]))  # the last seed may go on
-            if cut:
-                yield runs(table.slice(0, cut))
-            held = table.slice(cut).to_batches()
-    if held:
-        yield runs(pa.Table.from_batches(held))
+        sizes = np.diff(np.append(heads, len(seed)))
+        order, sizes = order[np.repeat(shared, sizes)], sizes[shared]
+        cuts = np.cumsum(sizes)
+        start = 0
+        while start < len(order):
+            stop = int(cuts[min(np.searchsorted(cuts, start + GROUP_ROWS), len(cuts) - 1)])
+            found.append(_runs(table.take(pa.array(order[start:stop]))))
+            start = stop
+    return pa.concat_tables(found)
 
 
 def _remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -193,19 +240,24 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", text_of(docs).alias("text")).select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-        F.xxhash64("text").alias("row"), F.encode("text", "UTF-8").alias("bytes"),
+        F.xxhash64("doc_id", "text").alias("row"), F.encode("text", "UTF-8").alias("bytes"),
     )
-    samples = texts.select("doc", "row", "bytes").mapInArrow(_samples, SAMPLE)
-    runs = samples.repartition("seed").sortWithinPartitions("seed", "doc").mapInArrow(
-        _covered, "doc long, row long, start long, stop long"
+    size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    samples = texts.select("doc", "row", "bytes").mapInArrow(
+        _samples(-(-size // BUCKET_BYTES) or 1), "bucket int, block binary"
     )
+    runs = samples.groupBy("bucket").applyInArrow(_compare, "doc long, row long, start long, stop long")
     found = stored(
         runs.distinct().groupBy("doc", "row").agg(F.collect_list(F.struct("start", "stop")).alias("runs")),
         "suffix_dedup",
     )
     remove = F.pandas_udf(_remove, "n_bytes long, n_removed long, n_spans long, kept binary")
-    joined = texts.join(found, ["doc", "row"], "left")
-    return joined.select("doc_id", remove("bytes", "runs").alias("out")).select("doc_id", "out.*")
+    # Only texts that may have runs are joined to them; the others pass through.
+    flagged = flag_possible_copies(texts, "row", repeated_filter(found.select(F.col("row").alias("digest")), 1), "hit")
+    joined = flagged.filter("hit").join(found, ["doc", "row"], "left").select("doc_id", "bytes", "runs")
+    none = F.lit(None).cast(found.schema["runs"].dataType).alias("runs")
+    others = flagged.filter("not hit").select("doc_id", "bytes", none)
+    return joined.unionByName(others).select("doc_id", remove("bytes", "runs").alias("out")).select("doc_id", "out.*")
 
 
 def documents_without_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
