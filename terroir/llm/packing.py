@@ -20,6 +20,7 @@ So most tails stay whole, and only the last sequence is not nearly full.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -40,15 +41,18 @@ CUT_CHARGE = 0.02  # sequences that cutting one tail counts for
 MIN_GAIN = 0.002  # share of a sequence that a new pattern must save
 MAX_PATTERNS = 4096
 RANK_PARTS = 64  # tails of one length are ranked in so many parts
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
+
+# A full stop or comma that ends a word is a token of its own; set apart, both parts are remembered for longer.
+WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str, end_id: int) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian 16 or 32-bit numbers.
 
-    For tokenizers that never join characters across white space: words are
-    encoded once and remembered, in bounded memory.
+    For tokenizers that never join characters across white space, nor letters
+    with punctuation: words are encoded once and remembered, in bounded memory.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -60,13 +64,13 @@ def word_encoder(path: str, end_id: int) -> Callable[[str], bytes]:
     end = np.array([end_id], kind).tobytes()
 
     def encode(text: str) -> bytes:
-        words = text.encode().split()
+        words = WORD_END.sub(rb" \1", text.encode()).split()
         missing = list({word for word in words if word not in known})
         if missing:
             if len(known) + len(missing) > CACHED_WORDS:
                 known.clear()
                 missing = list(set(words))
-            found = tokenizer.encode_batch([word.decode() for word in missing], add_special_tokens=False)
+            found = tokenizer.encode_batch_fast([word.decode() for word in missing], add_special_tokens=False)
             known.update(zip(missing, (np.array(e.ids, kind).tobytes() for e in found)))
         return b"".join(map(known.__getitem__, words)) + end
 
