@@ -179,5 +179,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = F.filter("spans", lambda s: s["kind"] != "term")
     return find_personal_data(documents(spark, data_dir)).select(
-        "doc_id", *map(count, PATTERNS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+        "doc_id", *map(count, PATTERNS),
+        F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ SEED = 16
 STARTS = LENGTH - SEED + 1  # seeds that start within one string
 WIDTH = LENGTH + STARTS - 1  # longest stretch a sample stands for
 CHUNK = 1 << 21  # bytes handled at a time; a longer document is handled whole
-BUCKET_BYTES = 1 << 24  # text whose samples are compared in one task
-GROUP_ROWS = 50_000
+BUCKET_BYTES = 1 << 23  # text whose samples are compared in one task
+GROUP_ROWS = 20_000
 LAST = 2**63 - 1  # order of documents without an id
 
 RUNS = ("doc", "row", "start", "stop")
@@ -136,7 +137,7 @@ def _samples(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, row = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc", "row"))
-            sizes, at = np.cumsum([0, *(len(x) for x in batch.column("bytes").to_pylist())]), 0
+            sizes, at = np.cumsum([0, *pc.binary_length(batch.column("bytes")).to_pylist()]), 0
             while at < len(doc):
                 upto = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK, side="right")) - 1)
                 texts = batch.column("bytes").slice(at, upto - at).to_pylist()
@@ -192,15 +193,17 @@ def _runs(table: pa.Table) -> pa.Table:
 
 def _compare(bucket: pa.Table) -> pa.Table:
     """All covered runs that the blocks of one bucket hold or lead to."""
-    parts = [pa.ipc.open_stream(block).read_all() for block in bucket["block"].to_pylist()]
+    parts = [pa.ipc.open_stream(block.as_buffer()).read_all() for block in bucket["block"]]
     none = pa.table({name: pa.array([], "int64") for name in RUNS})
     found = [none, *(part for part in parts if "stop" in part.column_names)]
     if len(found) <= len(parts):
         table = pa.concat_tables(part for part in parts if "stop" not in part.column_names).combine_chunks()
-        ends = np.cumsum([0, *(len(x) for x in table["stretch"].to_pylist())])[:-1]
-        words = words_at(np.frombuffer(b"".join(table["stretch"].to_pylist()) + bytes(8), "u1"))
-        at = ends + table["ahead"].to_numpy()
+        del parts
+        found_at = np.cumsum([0, *pc.binary_length(table["stretch"]).to_pylist()])[:-1]
+        words = words_at(np.frombuffer(b"".join(x.as_buffer() for x in table["stretch"]), "u1"))
+        at = found_at + table["ahead"].to_numpy()
         seed = name(words[at], words[at + 8], np.uint64(SEED))
+        del words, at, found_at
         order = np.argsort(seed, kind="stable")
         seed, doc = seed[order], table["doc"].to_numpy()[order]
         heads = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
