@@ -8,7 +8,9 @@ follow from the sampled one ahead of them:
 * Sampled are the positions whose ``SEED``-byte string has the least hash among
   all that start within some ``LENGTH``-byte string. The choice depends on the
   bytes alone, so equal strings contain a sampled position at the same distance.
-* Spark groups the samples by those seeds. Each carries the stretch of text that
+* A first pass counts the seeds in a filter of fixed size. Samples whose seed
+  occurs only once in the corpus have nothing to cover and stay where they are.
+* Spark groups the other samples by their seeds. Each carries the stretch of text that
   holds every string it was chosen in. Stretches travel in compressed blocks, and
   of equal ones in one part of the corpus only those of the first document travel.
 * Inside a group, strings are named by triples: three 8-byte words give the name
@@ -26,6 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,11 @@ WIDTH = LENGTH + STARTS - 1  # longest stretch a sample stands for
 CHUNK = 1 << 21  # bytes handled at a time; a longer document is handled whole
 BUCKET_BYTES = 1 << 23  # text whose samples are compared in one task
 GROUP_ROWS = 20_000
+# Slots of the seed filter, one bit each when it is sent to the tasks: 32 MB. More
+# seeds fill it and let more samples travel; they never change the result.
+FILTER_SLOTS = 1 << 28
+FILTER_PARTS = 64
+FLUSH_SEEDS = 1 << 20
 LAST = 2**63 - 1  # order of documents without an id
 
 RUNS = ("doc", "row", "start", "stop")
@@ -90,6 +98,65 @@ def sample(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return chosen[new], hashes[chosen[new]], strings[new], strings[last]
 
 
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray, slice]]:
+    """Texts of about ``CHUNK`` bytes laid end to end, with their ends and rows."""
+    sizes, at = np.cumsum([0, *pc.binary_length(batch.column("bytes")).to_pylist()]), 0
+    while at < batch.num_rows:
+        upto = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK, side="right")) - 1)
+        texts = batch.column("bytes").slice(at, upto - at).to_pylist()
+        yield b"".join(texts) + bytes(8), sizes[at + 1 : upto + 1] - sizes[at], slice(at, upto)
+        at = upto
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Filter slots of all sampled seeds, as compressed gaps between sorted slots, by part of the filter."""
+    width, held = FILTER_SLOTS // FILTER_PARTS, []
+
+    def flush() -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(held))
+        # Two of a kind say that a slot is used again; more would add nothing.
+        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
+        cuts = np.searchsorted(slots, np.arange(FILTER_PARTS + 1) * width)
+        parts = [np.diff(slots[a:b], prepend=i * width).astype("<u4") for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        held.clear()
+        return pa.record_batch({
+            "part": pa.array(range(FILTER_PARTS), "int32"),
+            "seeds": pa.array([len(x) for x in parts], "int32"),
+            "gaps": pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in parts], "binary"),
+        })
+
+    for batch in batches:
+        for data, ends, _ in _chunks(batch):
+            held.append((sample(np.frombuffer(data, "u1"), ends)[1] % np.uint64(FILTER_SLOTS)).astype("i8"))
+            if sum(map(len, held)) >= FLUSH_SEEDS:
+                yield flush()
+    if held:
+        yield flush()
+
+
+def _repeated_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One part of the filter: a bit for each slot that two or more seeds fall into."""
+    width, part = FILTER_SLOTS // FILTER_PARTS, 0
+    counts = np.zeros(width, "u1")
+    for batch in batches:
+        for part, seeds, gaps in zip(*(batch.column(name).to_pylist() for name in ("part", "seeds", "gaps"))):
+            slots = np.cumsum(np.frombuffer(pa.decompress(gaps, 4 * seeds, "zstd"), "<u4"), dtype="i8")
+            again = slots[1:][slots[1:] == slots[:-1]]
+            counts[slots] = np.minimum(counts[slots] + 1, 2)
+            counts[again] = 2
+    bits = np.packbits(counts > 1, bitorder="little").tobytes()
+    yield pa.record_batch({"part": pa.array([part], "int32"), "bits": pa.array([bits], "binary")})
+
+
+def repeated_seeds(texts: DataFrame) -> Broadcast[bytes]:
+    """Filter of ``FILTER_SLOTS`` bits that holds every seed sampled twice or more in column ``bytes``."""
+    counted = texts.select("bytes").mapInArrow(_slot_counts, "part int, seeds int, gaps binary")
+    rows = counted.groupBy("part").applyInArrow(_repeated_slots, "part int, bits binary").collect()
+    found = {row["part"]: bytes(row["bits"]) for row in rows}
+    empty = bytes(FILTER_SLOTS // FILTER_PARTS // 8)
+    return texts.sparkSession.sparkContext.broadcast(b"".join(found.get(i, empty) for i in range(FILTER_PARTS)))
+
+
 def _later_copies(
     words: np.ndarray, first: np.ndarray, last: np.ndarray, ahead: np.ndarray, doc: np.ndarray
 ) -> np.ndarray:
@@ -113,14 +180,17 @@ def _blocks(columns: dict[str, pa.Array], bucket: np.ndarray) -> Iterator[tuple[
         yield number, sink.getvalue().to_pybytes()
 
 
-def _samples(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def chunk(texts: list[bytes], doc: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        bytes_ = b"".join(texts) + bytes(8)
-        data, lengths = np.frombuffer(bytes_, "u1"), np.array([len(x) for x in texts], "i8")
-        ends = np.cumsum(lengths)
+def _samples(
+    buckets: int, repeated: Broadcast[bytes]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def chunk(bytes_: bytes, ends: np.ndarray, doc: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        data, found = np.frombuffer(bytes_, "u1"), np.frombuffer(repeated.value, "u1")
         seeds, hashes, first, last = sample(data, ends)
+        slots = hashes % np.uint64(FILTER_SLOTS)
+        again = (found[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype("u1") & 1).astype(bool)
+        seeds, hashes, first, last = seeds[again], hashes[again], first[again], last[again]
         owner = np.searchsorted(ends, first, side="right")
-        start, ahead = first - (ends - lengths)[owner], seeds - first
+        start, ahead = first - np.append(0, ends)[owner], seeds - first
         doc, row, bucket = doc[owner], row[owner], (hashes % np.uint64(buckets)).astype("i4")
         late = _later_copies(words_at(data), first, last, ahead, doc)
         if late.any():
@@ -137,13 +207,9 @@ def _samples(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, row = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc", "row"))
-            sizes, at = np.cumsum([0, *pc.binary_length(batch.column("bytes")).to_pylist()]), 0
-            while at < len(doc):
-                upto = max(at + 1, int(np.searchsorted(sizes, sizes[at] + CHUNK, side="right")) - 1)
-                texts = batch.column("bytes").slice(at, upto - at).to_pylist()
-                for number, block in chunk(texts, doc[at:upto], row[at:upto]):
+            for data, ends, rows in _chunks(batch):
+                for number, block in chunk(data, ends, doc[rows], row[rows]):
                     yield pa.record_batch({"bucket": pa.array([number], "int32"), "block": pa.array([block], "binary")})
-                at = upto
 
     return samples
 
@@ -247,7 +313,7 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     )
     size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     samples = texts.select("doc", "row", "bytes").mapInArrow(
-        _samples(-(-size // BUCKET_BYTES) or 1), "bucket int, block binary"
+        _samples(-(-size // BUCKET_BYTES) or 1, repeated_seeds(texts)), "bucket int, block binary"
     )
     runs = samples.groupBy("bucket").applyInArrow(_compare, "doc long, row long, start long, stop long")
     found = stored(
