@@ -72,7 +72,8 @@ def sample(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     size = int(ends[-1]) if len(ends) else 0
     if size < LENGTH:
-        return (np.zeros(0, "i8"),) * 4
+        none = np.zeros(0, "i8")
+        return none, none.astype("u8"), none, none
     words = words_at(data)
     hashes = name(words[: size - SEED + 1], words[8 : size - SEED + 9], np.uint64(SEED))
     # The position in the low bits makes the leftmost of equal seeds the least.
