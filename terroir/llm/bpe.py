@@ -26,7 +26,7 @@ from terroir.llm.tables import documents, text_of
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 800_000
 CACHED_BYTES = 64  # longer pieces are encoded each time
 NONE = 1 << 62
 
