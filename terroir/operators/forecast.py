@@ -70,8 +70,13 @@ def ets_fit(daily: DataFrame, value: str = "mean_moisture") -> DataFrame:
     fewer than two weeks of days get no model. Ties in squared error go to
     the smallest (alpha, beta, gamma).
     """
+    return fit_series(daily_series(daily, value))
+
+
+def fit_series(series: DataFrame) -> DataFrame:
+    """``ets_fit`` on series as ``daily_series`` returns them."""
     m = PERIOD
-    series = daily_series(daily, value).withColumn("n", F.size("y")).where(F.col("n") >= 2 * m)
+    series = series.withColumn("n", F.size("y")).where(F.col("n") >= 2 * m)
     y = F.col("y")
     level0 = _mean(F.slice(y, 1, m))
     trend0 = (_mean(F.slice(y, m + 1, m)) - level0) / F.lit(float(m))
@@ -132,3 +137,28 @@ def ets_forecast(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
         F.date_add("last_date", h).alias("date"),
         (F.col("level") + h * F.col("trend") + F.element_at("season", (h - 1) % F.size("season") + 1)).alias("forecast"),
     )
+
+
+def forecast_accuracy(daily: DataFrame, value: str = "mean_moisture") -> DataFrame:
+    """Errors of each site's forecast for its last week, which the fit does not see.
+
+    Only days with a value of their own are compared, not carried ones. Beside
+    the mean absolute and root mean squared error stands the mean absolute
+    error of repeating the week before. Sites with under three weeks of days
+    have no row.
+    """
+    held = PERIOD
+    series = daily_series(daily, value).where(F.size("y") >= 3 * PERIOD)
+    before = series.select(
+        "site_id", F.slice("y", 1, F.size("y") - held).alias("y"), F.date_sub("last_date", held).alias("last_date")
+    )
+    last_week = before.select("site_id", F.slice("y", -PERIOD, PERIOD).alias("last_week"))
+    actual = daily.where(F.col(value).isNotNull()).select("site_id", "date", F.col(value).alias("actual"))
+    compared = ets_forecast(fit_series(before), held).join(actual, ["site_id", "date"]).join(last_week, "site_id")
+    error = F.col("forecast") - F.col("actual")
+    return compared.groupBy("site_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.element_at("last_week", F.col("h")) - F.col("actual"))).alias("naive_mae"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terroir.functions import metrics as m
-from terroir.functions.parsing import exact_decimal, lossless_decimal
+from terroir.functions.parsing import exact_decimal, local_time_parts, lossless_decimal
 
 MEAN_SCALE = 12  # scale of exact decimal sums behind means
 TOTAL_SCALE = 9  # scale of exact decimal sums of weather values
@@ -73,6 +73,16 @@ def water_stress_flag(rows: DataFrame, threshold: float = m.STRESS_ABOVE) -> Dat
     )
 
 
+def _fired_rules(low: float, high: float, threshold: float) -> Column:
+    moisture = F.col("soil_moisture_content")
+    return F.array_compact(
+        F.array(
+            F.when(m.irrigation_class(moisture, low, high) == "irrigate_now", F.lit(RULES[0])),
+            F.when(m.water_stress(F.col("water_stress_index"), moisture, threshold), F.lit(RULES[1])),
+        )
+    )
+
+
 def alerts(
     rows: DataFrame,
     low: float = m.IRRIGATE_BELOW,
@@ -84,18 +94,47 @@ def alerts(
     Each alert depends only on its own row, so this runs unchanged on a
     stream.
     """
-    moisture = F.col("soil_moisture_content")
-    fired = F.array(
-        F.when(m.irrigation_class(moisture, low, high) == "irrigate_now", F.lit(RULES[0])),
-        F.when(m.water_stress(F.col("water_stress_index"), moisture, threshold), F.lit(RULES[1])),
-    )
     return rows.select(
         "id", "site_id", "probe_id", "local_time", "date",
-        F.explode(F.filter(fired, lambda r: r.isNotNull())).alias("rule"),
+        F.explode(_fired_rules(low, high, threshold)).alias("rule"),
         "soil_moisture_content",
     )
 
 
+def alert_episodes(
+    rows: DataFrame,
+    low: float = m.IRRIGATE_BELOW,
+    high: float = m.ADEQUATE_ABOVE,
+    threshold: float = m.STRESS_ABOVE,
+) -> DataFrame:
+    """One row per probe, rule and unbroken spell of alerts, for notifications.
+
+    A probe's instants are the distinct times of its moisture readings; a rule
+    fires at an instant when it does for any reading there. A spell ends at the
+    probe's next instant without the rule (``ended_at``), or is still open
+    (null). Copies are merged before the shuffle, so a series holds one row per
+    instant.
+    """
+    fired = _fired_rules(low, high, threshold)
+    readings = rows.select(
+        "site_id", "probe_id", local_time_parts("local_time")["event_time"].alias("at"), "soil_moisture_content",
+        *[F.array_contains(fired, rule).alias(rule) for rule in RULES],
+    ).dropna(subset=["site_id", "probe_id", "at", "soil_moisture_content"])
+    instants = readings.groupBy("site_id", "probe_id", "at").agg(*[F.bool_or(rule).alias(rule) for rule in RULES])
+    probe = Window.partitionBy("site_id", "probe_id").orderBy("at")
+    # Within a spell the number of quiet instants so far stays the same.
+    spells = {f"{rule}_spell": F.count_if(~F.col(rule)).over(probe) for rule in RULES}
+    numbered = instants.withColumns({"next_at": F.lead("at").over(probe), **spells})
+    by_rule = F.array(
+        *[F.when(F.col(r), F.struct(F.lit(r).alias("rule"), F.col(f"{r}_spell").alias("spell"))) for r in RULES]
+    )
+    alerting = numbered.select("site_id", "probe_id", "at", "next_at", F.inline(F.array_compact(by_rule)))
+    return alerting.groupBy("site_id", "probe_id", "rule", "spell").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("last_at"),
+        F.max_by("next_at", "at").alias("ended_at"), F.count(F.lit(1)).alias("n_instants"),
+    ).drop("spell")
+
+
 def site_daily_alerts(alert_rows: DataFrame) -> DataFrame:
     """Alerts per site, day and rule, with the number of distinct probes."""
     return (

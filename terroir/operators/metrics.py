@@ -8,7 +8,7 @@ evapotranspiration and rainfall summed over the instant's readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terroir.functions import metrics as m
@@ -86,6 +86,13 @@ def site_instant_aggregates(flat: DataFrame) -> DataFrame:
     )
 
 
+def total_over(name: str, window: WindowSpec, scale: int = 9) -> Column:
+    """``exact_sum`` of a column over a window."""
+    dec = lossless_decimal(F.col(name), scale)
+    exact = F.when(F.count(dec).over(window) == F.count(name).over(window), F.try_sum(dec).over(window).cast("double"))
+    return F.coalesce(exact, F.sum(name).over(window))
+
+
 def attach_site_aggregates(
     rows: DataFrame, partition: list[str] | None = None, moisture_only: bool = False
 ) -> DataFrame:
@@ -110,18 +117,11 @@ def attach_site_aggregates(
         F.avg(v).over(w),
     )
 
-    def total(c: str) -> Column:
-        dec = lossless_decimal(F.col(c), 9)
-        return F.coalesce(
-            F.when(F.count(dec).over(w) == F.count(c).over(w), F.try_sum(dec).over(w).cast("double")),
-            F.sum(c).over(w),
-        )
-
     return d.withColumns(
         {
             "average_soil_moisture_content": F.when(keyed, mean),
-            "cumulative_evapotranspiration": F.when(keyed, total("daily_et0_fao_evapotranspiration")),
-            "cumulative_rainfall": F.when(keyed, total("daily_precipitation_sum")),
+            "cumulative_evapotranspiration": F.when(keyed, total_over("daily_et0_fao_evapotranspiration", w)),
+            "cumulative_rainfall": F.when(keyed, total_over("daily_precipitation_sum", w)),
         }
     ).drop("__dec")
 

@@ -19,6 +19,10 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, table_path(data_dir, "soil_readings"))
 
 
+def logger_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_readings(spark, table_path(data_dir, "logger_readings"))
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, "sensor_messages"))
 

@@ -116,6 +116,12 @@ def build_weather_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.dimension_view(dim)
 
 
+def weather_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather dimension of all requested locations after merging every archive call."""
+    path = f"{run_dir(spark, 'weather_by_location')}/dimension"
+    return W.location_view(W.merge_location_weather(spark, path, common.weather_calls(spark, data_dir)))
+
+
 def missing_weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates the readings need that the dimension built from the archive lacks."""
     split = split_local_time(common.readings(spark, data_dir))

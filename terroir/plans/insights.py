@@ -41,6 +41,11 @@ def site_daily_alerts(spark: SparkSession, data_dir: str, table: str | None = No
     return I.site_daily_alerts(I.alerts(_rows(spark, data_dir, table)))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """One notification per probe, rule and spell of alerts."""
+    return I.alert_episodes(_rows(spark, data_dir, table))
+
+
 def running_etc(spark: SparkSession, data_dir: str, kc: float = 1.0, table: str | None = None) -> DataFrame:
     """Running crop evapotranspiration per site."""
     return I.running_etc(I.site_daily(_rows(spark, data_dir, table)), kc)
@@ -73,6 +78,11 @@ def ets_forecast(spark: SparkSession, data_dir: str, horizon: int = FC.HORIZON,
     return FC.ets_forecast(FC.ets_fit(I.site_daily(_rows(spark, data_dir, table))), horizon)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Forecast errors per site on its last seven days."""
+    return FC.forecast_accuracy(I.site_daily(_rows(spark, data_dir, table)))
+
+
 def run_forecast(messages: DataFrame, models_path: str, forecasts_path: str, horizon: int = FC.HORIZON) -> None:
     """The forecasting job: messages to stored models and forecasts.
 

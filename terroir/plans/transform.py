@@ -9,6 +9,7 @@ from terroir.functions import metrics as m
 from terroir.functions import parsing as P
 from terroir.operators import envelope as E
 from terroir.operators import metrics as M
+from terroir.operators.enrich import complete_weather
 from terroir.operators.windows import tumbling_windows as tumbling
 from terroir.plans import common
 from terroir.schemas import GROUP_METRICS
@@ -16,7 +17,8 @@ from terroir.session import run_dir
 from terroir.sources import messages as MS
 from terroir.sources.sensor_table import append_sensor_data as append_rows
 from terroir.sources.sensor_table import query_sensor_data as run_sql
-from terroir.sources.sensor_table import read_sensor_table
+from terroir.sources.sensor_table import read_sensor_table, rewrite_sensor_data, write_sensor_table
+from terroir.sources.weather import latest_weather
 
 _ROW_KEYS = ["id", "site_id", "local_time", "unit", "soil_value"]
 
@@ -153,6 +155,22 @@ def append_sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sensor_table(spark, path)
 
 
+def complete_stored_weather(spark: SparkSession, table: str, calls: DataFrame) -> DataFrame:
+    """Fill in missing weather in the sensor table at ``table``, in place, from the archive's calls.
+
+    Running it again on the same calls changes nothing.
+    """
+    answers = latest_weather(calls)
+    return rewrite_sensor_data(spark, table, lambda rows: complete_weather(rows, answers))
+
+
+def backfill_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages' sensor rows, stored and then completed with weather that arrived later."""
+    path = f"{run_dir(spark, 'backfill_missing_weather')}/sensor_data"
+    write_sensor_table(M.build_sensor_data(common.messages(spark, data_dir)), path)
+    return complete_stored_weather(spark, path, common.weather_calls(spark, data_dir))
+
+
 def query_sensor_data(
     spark: SparkSession,
     data_dir: str,

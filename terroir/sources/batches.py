@@ -1,54 +1,100 @@
 """Tables made of replaceable batches, without deleting anything.
 
-Rows are written under a new attempt folder. Once the write has succeeded, a
-log beside the rows records which batch the attempt holds. Readers take the
-newest finished attempt of every batch from the log, so a retried batch counts
-once, an unfinished write is never seen, and a batch rewritten without rows is
-empty. Batch ids are data, not folder names, and may hold any character.
+Every write has a run folder of its own, and every row carries the attempt that
+stored its batch. Once a write has succeeded, a log beside the rows records
+which attempt of which batch it holds. Readers take the newest finished attempt
+of every batch from the log, so a retried batch counts once, an unfinished
+write is never seen, and a batch rewritten without rows is empty. Batch ids are
+data, not folder names, and may hold any character.
+
+The rows can also be rewritten as a whole (``rewrite_batches``): they move to a
+new run but keep their attempts, so each batch stays replaceable by its id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from terroir.sources.versions import new_id
 
 ATTEMPT = "attempt"
-LOG_SCHEMA = "batch string, attempt string"
+RUN = "run"
+LOG_SCHEMA = "batch string, attempt string, run string"
 
 
 def rows_path(path: str) -> str:
     return f"{path}/rows"
 
 
+def _write_rows(rows: DataFrame, path: str, run: str, partition_by: tuple[str, ...]) -> None:
+    out = rows.withColumn(RUN, F.lit(run))
+    out.write.mode("append").partitionBy(*partition_by, RUN).parquet(rows_path(path))
+
+
+def _log(attempts: DataFrame, path: str, run: str) -> None:
+    # One file, so that readers see all of a write or none of it.
+    attempts.select("batch", ATTEMPT, F.lit(run).alias(RUN)).coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
 def append_batches(rows: DataFrame, path: str, batch_id: str | Column, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``rows`` as batch ``batch_id``, or as one batch per value of a column."""
     spark, run = rows.sparkSession, new_id()
     literal = isinstance(batch_id, str)
     batch = (F.lit(batch_id) if literal else batch_id).cast("string")
     attempt = F.concat(F.lit(f"{run}-"), F.coalesce(F.md5(batch), F.lit("null")))
-    rows.withColumn(ATTEMPT, attempt).write.mode("append").partitionBy(*partition_by, ATTEMPT).parquet(rows_path(path))
+    _write_rows(rows.withColumn(ATTEMPT, attempt), path, run, partition_by)
     one = spark.range(1) if literal else rows
-    log = one.select(batch.alias("batch"), attempt.alias(ATTEMPT)).distinct()
-    log.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    _log(one.select(batch.alias("batch"), attempt.alias(ATTEMPT)).distinct(), path, run)
 
 
 def finished_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """``batch`` and the newest finished ``attempt`` of each batch of the table at ``path``."""
+    """``batch``, its newest finished ``attempt`` and the newest ``run`` that holds it."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], LOG_SCHEMA)
-    return log.groupBy("batch").agg(F.max(ATTEMPT).alias(ATTEMPT))
+    newest = log.groupBy("batch").agg(F.max(F.struct(ATTEMPT, RUN)).alias("newest"))
+    return newest.select("batch", "newest.*")
+
+
+def _current_rows(spark: SparkSession, path: str, schema: T.StructType, finished: DataFrame) -> DataFrame:
+    # ``finished`` fixed its list of log files when it was made, before the rows
+    # are listed here: whatever it names is found, even beside a running rewrite.
+    full = T.StructType([*schema.fields, T.StructField(ATTEMPT, T.StringType()), T.StructField(RUN, T.StringType())])
+    rows = spark.read.schema(full).parquet(rows_path(path))
+    # Skips the folders of runs that a later rewrite has replaced.
+    oldest = finished.agg(F.min(RUN)).first()[0]
+    return rows.where(F.col(RUN) >= F.lit(oldest)).join(finished, [ATTEMPT, RUN], "left_semi")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of every batch's newest finished attempt."""
-    full = T.StructType([*schema.fields, T.StructField(ATTEMPT, T.StringType())])
-    rows = spark.read.schema(full).parquet(rows_path(path))
-    return rows.join(finished_attempts(spark, path), ATTEMPT, "left_semi").select(*schema.fieldNames())
+    return _current_rows(spark, path, schema, finished_attempts(spark, path)).select(*schema.fieldNames())
+
+
+def rewrite_batches(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    change: Callable[[DataFrame], DataFrame],
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Write the table's current rows anew, after ``change``.
+
+    ``change`` gets the rows with one more column, ``attempt``, and must keep
+    it. Readers switch from the old files to the new ones when the log entry
+    lands; a rewrite that breaks off changes nothing. Batches written meanwhile
+    are kept. Run one rewrite of a table at a time: of two at once, the later
+    one wins.
+    """
+    run, finished = new_id(), finished_attempts(spark, path)
+    rows = _current_rows(spark, path, schema, finished).drop(RUN)
+    _write_rows(change(rows).select(*schema.fieldNames(), ATTEMPT), path, run, partition_by)
+    _log(finished, path, run)

@@ -9,10 +9,12 @@ Parquet row groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from terroir.schemas import SENSOR_TABLE_COLUMNS, SENSOR_TABLE_SCHEMA
-from terroir.sources.batches import append_batches, read_batches
+from terroir.sources.batches import append_batches, read_batches, rewrite_batches
 
 VIEW_NAME = "sensor_data"
 
@@ -47,16 +49,20 @@ def read_sensor_table(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, SENSOR_TABLE_SCHEMA)
 
 
-def compact_sensor_table(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Rewrite a table of many small batches as one clustered table at ``out``.
+def rewrite_sensor_data(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to all stored rows, in place, and return the table.
 
-    Streams append a few small files per micro-batch; compaction reads the
-    current rows (newest attempt of each batch) and writes them as a new
-    date-partitioned table with files sized by data. The source is left in
-    place; readers switch to ``out`` once it is written.
+    Batches stay replaceable by their ids, readers see the old rows until the
+    new ones are complete, and a run that breaks off can simply be repeated.
+    ``change`` must keep columns it does not know.
     """
-    write_sensor_table(read_sensor_table(spark, path), out)
-    return read_sensor_table(spark, out)
+    rewrite_batches(spark, path, SENSOR_TABLE_SCHEMA, lambda rows: _clustered(change(rows)), ("date",))
+    return read_sensor_table(spark, path)
+
+
+def compact_sensor_table(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the many small files of a streamed table into a few per date."""
+    return rewrite_sensor_data(spark, path, lambda rows: rows)
 
 
 def query_sensor_data(spark: SparkSession, table: DataFrame, sql: str, args: dict | None = None) -> DataFrame:

@@ -1,20 +1,17 @@
 """Replace stored results without deleting: versioned folders, latest wins.
 
-A job that must replace a table (a rerun, a retried batch, an upsert)
-writes a new folder named by a time-ordered id and readers keep only the
-newest one. Nothing is removed; superseded folders stay until an operator
-compacts them. The ids are compared from the table's file listing, which
-Spark already holds when it plans a read, and applied as partition filters,
-so superseded files are never opened.
+A job that must replace a table (a rerun, an upsert) writes a new folder named
+by a time-ordered id. Once the write has succeeded, the id is logged, and
+readers open the newest logged folder only. A write that breaks off is never
+seen. Nothing is removed; superseded folders stay until they are expired.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,37 +23,22 @@ def new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def partition_values(files: list[str], names: tuple[str, ...]) -> set[tuple[str, ...]]:
-    """The values of partition columns ``names`` found in file paths."""
-    out = set()
-    for f in files:
-        found = {}
-        for seg in f.split("/"):
-            m = re.match(r"^([^=]+)=(.*)$", seg)
-            if m and m.group(1) in names:
-                found[m.group(1)] = unquote(m.group(2))
-        if len(found) == len(names):
-            out.add(tuple(found[n] for n in names))
-    return out
-
-
 def write_version(frame: DataFrame, path: str) -> str:
     """Write ``frame`` as a new version of the table at ``path``; returns its id."""
     vid = new_id()
     frame.write.mode("errorifexists").parquet(f"{path}/{VERSION}={vid}")
+    finished = frame.sparkSession.range(1).select(F.lit(vid).alias(VERSION))
+    finished.coalesce(1).write.mode("append").parquet(f"{path}/log")
     return vid
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of the table at ``path``, or None when there is none."""
+    """The newest finished version of the table at ``path``, or None when there is none."""
     try:
-        table = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    versions = partition_values(table.inputFiles(), (VERSION,))
-    if not versions:
+        log = spark.read.schema(f"{VERSION} string").parquet(f"{path}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    newest = max(v for (v,) in versions)
-    return table.where(F.col(VERSION) == F.lit(newest)).drop(VERSION)
+    newest = log.agg(F.max(VERSION)).first()[0]
+    return None if newest is None else spark.read.parquet(f"{path}/{VERSION}={newest}")

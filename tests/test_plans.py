@@ -1,5 +1,7 @@
 """Physical plans: pushdown, top-k, group limits, no Python in the transform."""
 
+import re
+
 from terroir.operators import lookups as L
 from terroir.operators.metrics import build_sensor_data
 from terroir.plans import common, serve
@@ -19,11 +21,12 @@ def test_transform_stays_in_the_jvm(spark):
 
 
 def test_lookup_pushes_filters_and_takes_top_k(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # or the plan's text cuts the filters short
     rows = common.sensor_rows(spark, data_dir("sf0.001"))
     df = L.by_site_probe_range(rows, "10001", "3000000", "2024-03-01", "2024-03-31")
     plan = _plan(df)
     assert "TakeOrderedAndProject" in plan
-    assert "PartitionFilters: [isnotnull(date" in plan and "2024-03-01" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ >= 2024-03-01", plan)
     assert "EqualTo(site_id,10001)" in plan and "EqualTo(probe_id,3000000)" in plan
 
 

@@ -154,18 +154,6 @@ def test_forecast_rerun_replaces(spark):
     assert read_latest(spark, f"{base}/models").count() == len({r["site_id"] for r in first})
 
 
-def test_compaction_keeps_the_current_rows(spark):
-    from terroir.sources.sensor_table import compact_sensor_table
-
-    rows = build_sensor_data(golden_messages(spark)).cache()
-    base = _fresh(spark)
-    append_sensor_data(rows.where("site_id = 'A'"), f"{base}/t", "a")
-    append_sensor_data(rows.where("site_id = 'B'"), f"{base}/t", "b")
-    append_sensor_data(rows.where("site_id = 'A'"), f"{base}/t", "a")
-    compacted = compact_sensor_table(spark, f"{base}/t", f"{base}/c")
-    assert compacted.count() == 9 and compacted.exceptAll(rows).count() == 0
-
-
 def test_query_sensor_data_binds_arguments(spark):
     from terroir.sources.sensor_table import query_sensor_data
 

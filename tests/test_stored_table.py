@@ -53,8 +53,9 @@ def test_any_batch_id_replaces_itself(spark, batch):
 def test_unfinished_write_is_not_seen(spark):
     rows, path = build_sensor_data(golden_messages(spark)), fresh(spark)
     append_sensor_data(rows, path, "a")
-    broken = rows.limit(2).withColumn("attempt", F.lit("99999999999999999999-broken"))
-    broken.write.mode("append").partitionBy("date", "attempt").parquet(f"{path}/rows")
+    late = "99999999999999999999-broken"
+    broken = rows.limit(2).withColumns({"attempt": F.lit(late), "run": F.lit(late)})
+    broken.write.mode("append").partitionBy("date", "run").parquet(f"{path}/rows")
     assert read_sensor_table(spark, path).count() == 9
 
 
