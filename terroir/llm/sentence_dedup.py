@@ -1,8 +1,8 @@
 """Passages repeated across documents, found by their sentences.
 
-From every sentence on, the shortest run of at least ``RUN_SENTENCES``
-sentences and ``RUN_WORDS`` words is hashed, so the runs overlap and slide
-along the text. Equal runs are brought together over the whole corpus. Each
+From every sentence on, and up to every sentence, the shortest run of at least
+``RUN_SENTENCES`` sentences and ``RUN_WORDS`` words is hashed, so the runs
+overlap and cover a repeated passage from its first sentence to its last. Equal runs are brought together over the whole corpus. Each
 run's first occurrence stays, and every sentence covered by a later one is
 removed. Single sentences that many texts share, such as greetings, are too
 short to be a run and stay.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, takewhile
 
 import pandas as pd
 import pyarrow as pa
@@ -36,16 +37,16 @@ def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
     """``(first sentence, last sentence, hash)`` of each run; white space does not count."""
     words = [sentence.encode().split() for sentence in split_sentences(text)]
     hashes = [xxhash.xxh64_digest(b" ".join(sentence)) for sentence in words]
-    last, held = -1, 0
-    for first in range(len(words)):
-        while last + 1 < len(words) and (held < RUN_WORDS or last - first + 1 < RUN_SENTENCES):
-            last += 1
-            held += len(words[last])
-        if held < RUN_WORDS or last - first + 1 < RUN_SENTENCES:
-            return
-        digest = xxhash.xxh64_intdigest(b"".join(hashes[first : last + 1]))
-        yield first, last, digest - (1 << 63)
-        held -= len(words[first])
+    before = list(accumulate(map(len, words), initial=0))
+    first = -1  # where the shortest run up to the sentence before starts
+    for last in range(len(words)):
+        # Runs from these sentences on end here; if there are none, one more run ends here.
+        starts = range(first + 1, last + 2 - RUN_SENTENCES)
+        found = [*takewhile(lambda start: before[last + 1] - before[start] >= RUN_WORDS, starts)]
+        first = found[-1] if found else first
+        for start in found or [first] * (first >= 0):
+            digest = xxhash.xxh64_intdigest(b"".join(hashes[start : last + 1]))
+            yield start, last, digest - (1 << 63)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
