@@ -5,6 +5,7 @@ Three patterns find secrets by their form: assignments to names such as
 lower-case hexadecimal strings. A fourth finder needs no known form. It slides
 a window over every long unbroken string and measures the Shannon entropy of
 the window's characters, updating the counts by one character in and one out.
+Once a window counts as random, the whole string is taken for a secret.
 What counts as random depends on the string's character class. Strings of an
 allowed form, such as UUIDs or web addresses, are passed over.
 
@@ -58,10 +59,10 @@ ALLOWED = (
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
-def random_windows(text: str, threshold: float) -> Iterator[tuple[int, int]]:
-    """Merged runs of windows of ``text`` whose entropy reaches ``threshold``."""
+def random_windows(text: str, threshold: float) -> Iterator[int]:
+    """Starts of the windows of ``text`` whose entropy reaches ``threshold``."""
     counts: dict[str, int] = {}
-    total, start, end = 0.0, -1, -1
+    total = 0.0
     # Entropy is log2(WINDOW) - total / WINDOW, with total the sum of n * log2(n).
     limit = (math.log2(WINDOW) - threshold) * WINDOW + 1e-9
     for i, char in enumerate(text):
@@ -70,17 +71,11 @@ def random_windows(text: str, threshold: float) -> Iterator[tuple[int, int]]:
         counts[char] = n + 1
         if i >= WINDOW - 1:
             if total <= limit:
-                if i - WINDOW + 1 > end:
-                    if start >= 0:
-                        yield start, end
-                    start = i - WINDOW + 1
-                end = i + 1
+                yield i - WINDOW + 1
             old = text[i - WINDOW + 1]
             n = counts[old]
             total += _TERM[n - 1] - _TERM[n]
             counts[old] = n - 1
-    if start >= 0:
-        yield start, end
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -98,8 +93,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if any(form.fullmatch(found) for form in ALLOWED):
             continue
         threshold = next(limit for kind, limit in CLASSES if kind.fullmatch(found))
-        if threshold < math.log2(WINDOW):
-            spans += [("entropy", start + a, start + b) for a, b in random_windows(found, threshold)]
+        # One random window gives the whole string away: a part left over would still be a part of the secret.
+        if threshold < math.log2(WINDOW) and next(random_windows(found, threshold), None) is not None:
+            spans.append(("entropy", start, match.end()))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
