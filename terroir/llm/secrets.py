@@ -36,13 +36,16 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 
+ONE_CASE = re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+")
+
 # Character classes from narrow to wide, with the entropy in bits per
 # character from which a window counts as random. Numbers are left to the
-# personal-data scan; plain words of one case need more than any real word has.
+# personal-data scan. Long words of one case reach as many bits as random
+# letters do and are told from them by their letter pairs.
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.1),
-    (re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"), 4.1),
+    (ONE_CASE, 3.3),
     (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z]+"), 3.9),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
@@ -56,6 +59,17 @@ ALLOWED = (
     re.compile(r".*EXAMPLE(KEY)?"),
 )
 
+# For each letter, those that follow it in at least one of 1000 letter pairs of
+# English, German, French, Spanish, Italian, Dutch, Portuguese or Swedish text.
+FOLLOWERS = (
+    "a:abcdghijklmnprstuvyz b:aeijlorsu c:acehiklortu d:adeinorstu e:abcdefghiklmnpqrstuvxyz f:aefilortu "
+    "g:aeghilnorstu h:aeilnortu i:abcdefgjklmnopqrstuvz j:aen k:aenorstv l:adehijklnostuy m:abeimnopsu "
+    "n:abcdefghiklnoprstuvwz o:bcdegiklmnoprstuvw p:aceilmoprstuz q:u r:abcdegiklmnorstuvwyz "
+    "s:aceghiklopstuy t:abdefhinoprstuvyz u:abcdefgilmnprstvwxz v:aeios w:aehio x:ceipt y:cpt z:aeiotuz"
+)
+COMMON_PAIRS = {row[0] + letter for row in FOLLOWERS.split() for letter in row[2:]}
+RARE_PAIRS = 6  # other pairs in a window from which its letters are no words
+
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -78,6 +92,20 @@ def random_windows(text: str, threshold: float) -> Iterator[int]:
             counts[old] = n - 1
 
 
+def unlike_words(letters: str) -> bool:
+    """Whether ``letters`` has too many pairs that words seldom have."""
+    lower = letters.lower()
+    return sum(a + b not in COMMON_PAIRS for a, b in zip(lower, lower[1:])) >= RARE_PAIRS
+
+
+def is_random(text: str, threshold: float) -> bool:
+    """Whether a window of ``text`` reaches ``threshold`` and, if all letters have one case, is unlike words."""
+    windows = random_windows(text, threshold)
+    if ONE_CASE.fullmatch(text):
+        return any(unlike_words(text[start : start + WINDOW]) for start in windows)
+    return next(windows, None) is not None
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` ordered by start, then kind as in ``KINDS``."""
     spans = []
@@ -94,7 +122,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             continue
         threshold = next(limit for kind, limit in CLASSES if kind.fullmatch(found))
         # One random window gives the whole string away: a part left over would still be a part of the secret.
-        if threshold < math.log2(WINDOW) and next(random_windows(found, threshold), None) is not None:
+        if threshold < math.log2(WINDOW) and is_random(found, threshold):
             spans.append(("entropy", start, match.end()))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
