@@ -71,6 +71,7 @@ def text_features(text: str) -> tuple[int, int, int, int, int, int]:
     repeats = repeated_words(words)
     if not n:
         return 0, 0, symbols, dup_lines, 0, sum(3**i for i in range(len(RULES)))
+    letters = text.encode("ascii", "replace")  # one byte a character, in any script
     traits = (
         symbols / n,
         repeats / n,
@@ -78,7 +79,7 @@ def text_features(text: str) -> tuple[int, int, int, int, int, int]:
         sum(map(str.isupper, text)) / word_chars if not text.islower() else 0.0,
         data.count(b"!") / n,
         sum(map(data.count, b"0123456789")) / word_chars,
-        sum(len(word) > 3 for word in words) / n,
+        sum(len(word) > 3 for word in letters.split()) / n,
         abs(word_chars / n - 5.5),
     )
     votes = 0
