@@ -31,7 +31,7 @@ SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 TERM = r"\p{L}{4,}+"
 NEAR = 60  # code points on either side of an entity
-MIN_CONTEXTS = 3  # different surroundings in which a term must stand beside an entity
+MIN_TEXTS = 3  # different texts in which a term must stand beside an entity
 DISCLOSED = 0.9
 
 
@@ -100,34 +100,38 @@ def with_matches(rows: DataFrame, text: str, patterns: dict[str, str | Column],
 def revealing_terms(texts: DataFrame) -> DataFrame:
     """``(key, terms)``: the terms in each text that give an entity away.
 
-    ``texts`` has ``key``, ``text`` and ``spans`` (the entities found). Equal
-    surroundings count once, so copies of a text do not make its words
-    revealing.
+    ``texts`` has ``key``, ``text`` and ``spans`` (the entities found). Copies
+    of a text count once throughout: they neither make its words revealing nor
+    hide a word that is.
     """
-    span = texts.select("text", F.explode("spans").alias("span"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    span = texts.select("digest", "text", F.explode("spans").alias("span"))
     around = F.concat(
         F.substring("text", F.greatest(F.col("span.start") - NEAR + 1, F.lit(1)),
                     F.least(F.col("span.start"), F.lit(NEAR))),
         F.lit(" | "),
         F.substring("text", F.col("span.end") + 1, F.lit(NEAR)),
     )
-    contexts = span.select(F.col("span.value").alias("entity"), F.lower(around).alias("around")).distinct()
+    contexts = span.select("digest", F.col("span.value").alias("entity"), F.lower(around).alias("around"))
     # The outermost terms may be cut off.
     terms = F.regexp_extract_all("around", F.lit(TERM), F.lit(0))
     terms = F.array_distinct(F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))))
-    beside = contexts.select("entity", F.explode(terms).alias("term")).groupBy("term", "entity").count()
+    beside = (
+        contexts.select("digest", "entity", F.explode(terms).alias("term")).distinct().groupBy("term", "entity").count()
+    )
     # Terms that stand beside many entities reveal none; most drop out here.
     candidates = stored(
         beside.groupBy("term").agg(F.max("count").alias("beside"), F.sum("count").alias("all"))
-        .filter((F.col("beside") >= MIN_CONTEXTS) & (2 * F.col("beside") > F.col("all"))).select("term", "beside"),
+        .filter((F.col("beside") >= MIN_TEXTS) & (2 * F.col("beside") > F.col("all"))).select("term", "beside"),
         "privacy",
     )
     words = texts.select(
-        "key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
+        "key", "digest",
+        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"),
     )
-    uses = stored(words.join(candidates, "term").select("key", "term", "beside"), "privacy")
-    total = F.lit(float(max(2, texts.count())))
-    known = uses.groupBy("term", "beside").agg(F.count_distinct("key").alias("texts"))
+    uses = stored(words.join(candidates, "term").select("key", "digest", "term", "beside"), "privacy")
+    total = F.lit(float(max(2, texts.select("digest").distinct().count())))
+    known = uses.groupBy("term", "beside").agg(F.count_distinct("digest").alias("texts"))
     left = -F.log2(F.least(F.col("beside") / F.col("texts"), F.lit(1.0)))
     strong = known.filter(1 - left / F.log2(total / F.col("beside")) >= DISCLOSED).select("term")
     return uses.join(strong, "term").groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
