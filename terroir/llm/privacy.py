@@ -106,16 +106,17 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     """
     texts = texts.withColumn("digest", F.xxhash64("text"))
     span = texts.select("digest", "text", F.explode("spans").alias("span"))
+    # One more character on either side shows whether a word is cut there; such a word is left out.
+    start, wide = F.col("span.start"), F.lit(NEAR + 1)
+    before = F.substring("text", F.greatest(start - NEAR, F.lit(1)), F.least(start, wide))
+    after = F.substring("text", F.col("span.end") + 1, wide)
     around = F.concat(
-        F.substring("text", F.greatest(F.col("span.start") - NEAR + 1, F.lit(1)),
-                    F.least(F.col("span.start"), F.lit(NEAR))),
+        F.when(start > NEAR, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before),
         F.lit(" | "),
-        F.substring("text", F.col("span.end") + 1, F.lit(NEAR)),
+        F.when(F.length(after) > NEAR, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after),
     )
     contexts = span.select("digest", F.col("span.value").alias("entity"), F.lower(around).alias("around"))
-    # The outermost terms may be cut off.
-    terms = F.regexp_extract_all("around", F.lit(TERM), F.lit(0))
-    terms = F.array_distinct(F.slice(terms, 2, F.greatest(F.size(terms) - 2, F.lit(0))))
+    terms = F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))
     beside = (
         contexts.select("digest", "entity", F.explode(terms).alias("term")).distinct().groupBy("term", "entity").count()
     )
