@@ -16,6 +16,9 @@ follow from the sampled one ahead of them:
 * Inside a group, strings are named by triples: three 8-byte words give the name
   of 24 bytes, and three such names that of the whole string. Strings are sorted
   by name and neighbours are compared byte by byte.
+* Seeds with very many samples, as in a licence that most documents hold, are not
+  kept together. Their strings travel one by one, grouped by two names each, and of
+  equal strings in one part of the corpus only those of the first document.
 
 Every string that also starts in a document with a smaller id is covered.
 """
@@ -115,8 +118,6 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> pa.RecordBatch:
         slots = np.sort(np.concatenate(held))
-        # Two of a kind say that a slot is used again; more would add nothing.
-        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
         cuts = np.searchsorted(slots, np.arange(FILTER_PARTS + 1) * width)
         parts = [np.diff(slots[a:b], prepend=i * width).astype("<u4") for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         held.clear()
@@ -136,26 +137,32 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One part of the filter: a bit for each slot that two or more seeds fall into."""
+    """One part of the filter: a bit for each slot that two or more seeds fall into, and the crowded slots."""
     width, part = FILTER_SLOTS // FILTER_PARTS, 0
-    counts = np.zeros(width, "u1")
+    counts = np.zeros(width, "u4")
     for batch in batches:
         for part, seeds, gaps in zip(*(batch.column(name).to_pylist() for name in ("part", "seeds", "gaps"))):
             slots = np.cumsum(np.frombuffer(pa.decompress(gaps, 4 * seeds, "zstd"), "<u4"), dtype="i8")
-            again = slots[1:][slots[1:] == slots[:-1]]
-            counts[slots] = np.minimum(counts[slots] + 1, 2)
-            counts[again] = 2
+            heads = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])[: len(slots)])
+            counts[slots[heads]] += np.diff(np.append(heads, len(slots))).astype("u4")
     bits = np.packbits(counts > 1, bitorder="little").tobytes()
-    yield pa.record_batch({"part": pa.array([part], "int32"), "bits": pa.array([bits], "binary")})
+    crowded = (np.flatnonzero(counts > GROUP_ROWS) + part * width).astype("<i8").tobytes()
+    yield pa.record_batch({
+        "part": pa.array([part], "int32"), "bits": pa.array([bits], "binary"), "crowded": pa.array([crowded], "binary"),
+    })
 
 
-def repeated_seeds(texts: DataFrame) -> Broadcast[bytes]:
-    """Filter of ``FILTER_SLOTS`` bits that holds every seed sampled twice or more in column ``bytes``."""
+def repeated_seeds(texts: DataFrame) -> Broadcast[tuple[bytes, bytes]]:
+    """Filter of ``FILTER_SLOTS`` bits that holds every seed sampled twice or more in column ``bytes``.
+
+    With it come the slots, as 8-byte numbers, that hold more than ``GROUP_ROWS`` samples.
+    """
     counted = texts.select("bytes").mapInArrow(_slot_counts, "part int, seeds int, gaps binary")
-    rows = counted.groupBy("part").applyInArrow(_repeated_slots, "part int, bits binary").collect()
+    rows = counted.groupBy("part").applyInArrow(_repeated_slots, "part int, bits binary, crowded binary").collect()
     found = {row["part"]: bytes(row["bits"]) for row in rows}
     empty = bytes(FILTER_SLOTS // FILTER_PARTS // 8)
-    return texts.sparkSession.sparkContext.broadcast(b"".join(found.get(i, empty) for i in range(FILTER_PARTS)))
+    bits = b"".join(found.get(i, empty) for i in range(FILTER_PARTS))
+    return texts.sparkSession.sparkContext.broadcast((bits, b"".join(bytes(row["crowded"]) for row in rows)))
 
 
 def _later_copies(
@@ -169,6 +176,16 @@ def _later_copies(
     return doc > least[group]
 
 
+def in_smaller_doc(doc: np.ndarray, names: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Whether a string with the same two names belongs to a smaller ``doc``."""
+    order = np.lexsort((doc, checks, names))
+    doc, names, checks = doc[order], names[order], checks[order]
+    heads = np.append(True, (names[1:] != names[:-1]) | (checks[1:] != checks[:-1]))[: len(doc)]
+    found = np.zeros(len(doc), bool)
+    found[order] = doc > doc[heads][np.cumsum(heads) - 1]
+    return found
+
+
 def _blocks(columns: dict[str, pa.Array], bucket: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The rows of each bucket as a compressed Arrow stream."""
     order = np.argsort(bucket, kind="stable")
@@ -182,13 +199,42 @@ def _blocks(columns: dict[str, pa.Array], bucket: np.ndarray) -> Iterator[tuple[
 
 
 def _samples(
-    buckets: int, repeated: Broadcast[bytes]
+    buckets: int, repeated: Broadcast[tuple[bytes, bytes]]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def strings(
+        words: np.ndarray, first: np.ndarray, last: np.ndarray, begin: np.ndarray, doc: np.ndarray, row: np.ndarray
+    ) -> Iterator[tuple[int, bytes]]:
+        """The strings of crowded seeds: runs of those that an earlier text here has, and the others by name."""
+        counts = last - first + 1
+        owner = np.repeat(np.arange(len(first)), counts)
+        at = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin, doc, row = begin[owner], doc[owner], row[owner]
+        names, checks = string_names(words, at), string_checks(words, at)
+        late = in_smaller_doc(doc, names, checks)
+        if late.any():
+            where = np.flatnonzero(late)
+            new = np.append(True, at[where[1:]] != at[where[:-1]] + 1)
+            heads, tails = where[new], where[np.append(new[1:], True)]
+            runs = doc[heads], row[heads], at[heads] - begin[heads], at[tails] - begin[tails] + LENGTH
+            yield from _blocks(dict(zip(RUNS, map(pa.array, runs))), (row[heads] % buckets).astype("i4"))
+        if not late.all():
+            columns = {"doc": doc, "row": row, "start": at - begin, "name": names, "check": checks}
+            yield from _blocks(
+                {key: pa.array(x[~late]) for key, x in columns.items()},
+                (names[~late] % np.uint64(buckets)).astype("i4"),
+            )
+
     def chunk(bytes_: bytes, ends: np.ndarray, doc: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        data, found = np.frombuffer(bytes_, "u1"), np.frombuffer(repeated.value, "u1")
+        data, found = np.frombuffer(bytes_, "u1"), np.frombuffer(repeated.value[0], "u1")
         seeds, hashes, first, last = sample(data, ends)
         slots = hashes % np.uint64(FILTER_SLOTS)
         again = (found[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype("u1") & 1).astype(bool)
+        crowded = again & np.isin(slots, np.frombuffer(repeated.value[1], "<i8").astype("u8"))
+        if crowded.any():
+            owner = np.searchsorted(ends, first[crowded], side="right")
+            begin = np.append(0, ends)[owner]
+            yield from strings(words_at(data), first[crowded], last[crowded], begin, doc[owner], row[owner])
+            again &= ~crowded
         seeds, hashes, first, last = seeds[again], hashes[again], first[again], last[again]
         owner = np.searchsorted(ends, first, side="right")
         start, ahead = first - np.append(0, ends)[owner], seeds - first
@@ -224,6 +270,14 @@ def string_names(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return name(name_24(at), name_24(at + 24), name_24(at + LENGTH - 24))
 
 
+def string_checks(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Second names of the same strings, made in another way: strings equal in both are taken for equal."""
+    found = name(words[at + LENGTH - 8], words[at], words[at + 8])
+    for step in (16, 32):
+        found = name(found, words[at + step], words[at + step + 8])
+    return found
+
+
 def covered_strings(doc: np.ndarray, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """``(stretch, offset)`` of each string that a stretch of a smaller ``doc`` has as well."""
     data = np.frombuffer(b"".join(x.ljust(WIDTH, b"\0") for x in stretches) + bytes(8), "u1")
@@ -258,14 +312,24 @@ def _runs(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(RUNS, columns)))
 
 
+def _late_strings(table: pa.Table) -> pa.Table:
+    """Runs of one string each: those of crowded seeds that a smaller document has as well."""
+    doc, row, start, names, checks = (table[key].to_numpy() for key in ("doc", "row", "start", "name", "check"))
+    late = in_smaller_doc(doc, names, checks)
+    return pa.table(dict(zip(RUNS, (doc[late], row[late], start[late], start[late] + LENGTH))))
+
+
 def _compare(bucket: pa.Table) -> pa.Table:
     """All covered runs that the blocks of one bucket hold or lead to."""
     parts = [pa.ipc.open_stream(block.as_buffer()).read_all() for block in bucket["block"]]
     none = pa.table({name: pa.array([], "int64") for name in RUNS})
     found = [none, *(part for part in parts if "stop" in part.column_names)]
-    if len(found) <= len(parts):
-        table = pa.concat_tables(part for part in parts if "stop" not in part.column_names).combine_chunks()
-        del parts
+    if strings := [part for part in parts if "name" in part.column_names]:
+        found.append(_late_strings(pa.concat_tables(strings)))
+    del strings
+    if stretches := [part for part in parts if "stretch" in part.column_names]:
+        table = pa.concat_tables(stretches).combine_chunks()
+        del parts, stretches
         found_at = np.cumsum([0, *pc.binary_length(table["stretch"]).to_pylist()])[:-1]
         words = words_at(np.frombuffer(b"".join(x.as_buffer() for x in table["stretch"]), "u1"))
         at = found_at + table["ahead"].to_numpy()
