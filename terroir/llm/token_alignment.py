@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm.bpe import SPLIT_PATTERN
-from terroir.llm.packing import tokenizer_file
+from terroir.llm.packing import id_type, tokenizer_file
 from terroir.llm.tables import documents, stored, text_of
 
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 LANE_BYTES = 1024  # of a text that one place of the vectors covers
-SLICE_BYTES = 4_000_000  # of text aligned at once
+SLICE_CHARS = 2_000_000  # of text aligned at once
+SLICE_ROWS = 500
+TOKENS = ("a_ids", "b_ids", "a_ends", "b_ends")
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,7 +60,8 @@ def load_a(path: str) -> tuple:
     ranks = {bytes(map(letters.__getitem__, token)): i for token, i in content["model"]["vocab"].items()
              if token not in special}
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary, {i: token for token, i in ranks.items()}
+    encode = lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    return encode, {i: token for token, i in ranks.items()}
 
 
 @lru_cache(maxsize=1)
@@ -76,7 +79,7 @@ def load_b(path: str) -> tuple:
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the A and the B tokens that end together.
+    """Whether each A and each B token ends together with one of the other side.
 
     ``ends_*`` are rising byte offsets over all texts of a batch, ``starts``
     where each text starts; both tokenizers end at the last byte of every text.
@@ -93,7 +96,7 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> t
         if not live.all():
             a, b, stop_a, stop_b = a[live], b[live], stop_a[live], stop_b[live]
         if not len(a):
-            return np.flatnonzero(linked_a), np.flatnonzero(linked_b)
+            return linked_a, linked_b
         ahead = ends_a[a] - ends_b[b]
         together = ahead == 0
         linked_a[a[together]] = True
@@ -103,71 +106,79 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> t
 
 
 def align(texts: list[str], path_a: str, path_b: str) -> dict[str, pa.Array]:
-    """``a_ids``, ``b_ids`` and the tokens of each group, ``a_sizes`` and ``b_sizes``, of every text."""
+    """``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends`` of every text, see ``align_tokens``."""
     encode_a, bytes_a = load_a(path_a)
     encode_b, bytes_b = load_b(path_b)
-    none: list[int] = []
+    none = np.zeros(0, "u4")
     a_ids, b_ids, sizes = [], [], []
     for text in texts:
-        data = b" " + text.encode()
-        a, b = (encode_a(" " + text), encode_b(text)) if text else (none, none)
-        if b"".join(map(bytes_a.get, a)) != data or b"".join(map(bytes_b.get, b)) != data:
+        data, a, b = b" " + text.encode(), none, none
+        if text:
+            a, b = encode_a(" " + text), encode_b(text)
+        # Byte-level BPE always gives a text back; the other model may have normalised it.
+        if b"".join(map(bytes_b.__getitem__, b)) != data:
             a, b, data = none, none, b""
-        a_ids.append(np.array(a, "i4"))
-        b_ids.append(np.array(b, "i4"))
+        a_ids.append(a)
+        b_ids.append(np.array(b, "u4"))
         sizes.append(len(data))
     columns, ends, edges = {}, [], []
     for name, ids, known in (("a", a_ids, bytes_a), ("b", b_ids, bytes_b)):
         lengths = np.zeros(max(known) + 1, "i8")
         lengths[list(known)] = [*map(len, known.values())]
-        flat = np.concatenate(ids)
-        ends.append(np.cumsum(lengths[flat]))
-        edges.append(np.cumsum([0, *map(len, ids)]))
-        columns[f"{name}_ids"] = pa.ListArray.from_arrays(pa.array(edges[-1], "int32"), pa.array(flat))
-    links = common_ends(*ends, np.cumsum(sizes) - sizes)
-    for name, at, edge in zip("ab", links, edges):
-        # The last token of a text always ends a group.
-        offsets = np.searchsorted(at, edge)
-        groups = np.diff(at, prepend=-1).astype("i4")
-        columns[f"{name}_sizes"] = pa.ListArray.from_arrays(pa.array(offsets, "int32"), pa.array(groups))
+        ends.append(np.cumsum(lengths[np.concatenate(ids)]))
+        edges.append(np.cumsum([0, *map(len, ids)]).tolist())
+        kind = id_type(max(known) + 1)
+        columns[f"{name}_ids"] = pa.array([row.astype(kind).tobytes() for row in ids], "binary")
+    for name, linked, edge in zip("ab", common_ends(*ends, np.cumsum(sizes) - sizes), edges):
+        marks = linked.tobytes()
+        columns[f"{name}_ends"] = pa.array([marks[i:j] for i, j in zip(edge, edge[1:])], "binary")
     return columns
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """``doc_id``, ``a_ids``, ``b_ids``, ``a_sizes`` and ``b_sizes`` of every row.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The
-    i-th group has ``a_sizes[i]`` A tokens and ``b_sizes[i]`` B tokens, whose
-    last ones are linked. Special tokens in a text are read as plain text. A
-    null or empty text, and one that either tokenizer does not give back byte
-    by byte, has no tokens.
+    """``doc_id``, ``a_ids``, ``b_ids``, ``a_ends`` and ``b_ends`` of every row.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Ids are
+    little-endian numbers, of 16 bits if the vocabulary allows it. ``a_ends``
+    and ``b_ends`` have a byte for each token: 1 if it ends a group, else 0.
+    The i-th tokens marked in both are linked. Special tokens in a text are
+    read as plain text. A null or empty text, and one that the SentencePiece
+    model does not give back byte by byte, has no tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            blocks = np.cumsum([len(text) for text in texts]) // SLICE_BYTES
-            cuts = np.flatnonzero(np.diff(blocks)) + 1
-            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+            blocks = np.cumsum([len(text) for text in texts]) // SLICE_CHARS
+            cuts = (np.flatnonzero(np.diff(blocks)) + 1).tolist()
+            for start, end in zip([0, *cuts], [*cuts, len(texts)]):
                 if start < end:
                     ids = batch.column("doc_id").slice(start, end - start)
                     yield pa.record_batch({"doc_id": ids, **align(texts[start:end], path_a, path_b)})
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join(f"{name} array<int>" for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    schema = ", ".join(f"{name} binary" for name in TOKENS)
     return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(run, f"doc_id {doc_type}, {schema}")
 
 
-def _flat(column: pa.ListArray) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype("i8")
+def _tokens(ids: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all rows, and whether each ends a group."""
+    flat, marks = b"".join(ids.to_pylist()), b"".join(ends.to_pylist())
+    width = len(flat) // max(1, len(marks)) or 2
+    return np.frombuffer(flat, f"<u{width}").astype("i8"), np.frombuffer(marks, bool)
 
 
-def _link_keys(a_ids: pa.ListArray, b_ids: pa.ListArray, a_sizes: pa.ListArray, b_sizes: pa.ListArray) -> np.ndarray:
+def _link_keys(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> np.ndarray:
     """Both ids of every link, in one number."""
-    a, b = (_flat(ids)[np.cumsum(_flat(sizes)) - 1] for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes)))
+    a, b = (ids[marks] for ids, marks in (_tokens(a_ids, a_ends), _tokens(b_ids, b_ends)))
     return a << 32 | b
 
 
+def _slices(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
+    for at in range(0, len(columns[0]), SLICE_ROWS):
+        yield [column.slice(at, SLICE_ROWS) for column in columns]
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``a_id``, ``b_id`` and ``n``, the number of links between them in the whole corpus.
 
@@ -178,34 +189,39 @@ def count_links(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, totals = np.zeros(0, "i8"), np.zeros(0, "i8")
         for batch in batches:
-            new, n = np.unique(_link_keys(*batch.columns), return_counts=True)
-            keys, at = np.unique(np.concatenate((keys, new)), return_inverse=True)
-            totals = np.bincount(at, np.concatenate((totals, n)), len(keys)).astype("i8")
+            for columns in _slices(batch.columns):
+                new, n = np.unique(_link_keys(*columns), return_counts=True)
+                keys, at = np.unique(np.concatenate((keys, new)), return_inverse=True)
+                totals = np.bincount(at, np.concatenate((totals, n)), len(keys)).astype("i8")
         yield pa.record_batch({"a_id": (keys >> 32).astype("i4"), "b_id": keys.astype("i4"), "n": totals})
 
-    links = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a_id int, b_id int, n bigint")
+    links = aligned.select(*TOKENS).mapInArrow(count, "a_id int, b_id int, n bigint")
     return links.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
 
 
 def link_strength(counts: DataFrame) -> Column:
-    """``n_best`` and ``count_sum`` of a row of aligned tokens, as a struct.
+    """``n_links``, ``n_best`` and ``count_sum`` of a row of aligned tokens, as a struct.
 
-    ``n_best`` counts the links that their B token has more often than or as
+    ``n_links`` is also the number of groups. ``n_best`` counts the links that their B token has more often than or as
     often as any other, and ``count_sum`` adds up the corpus counts of all.
     """
     table = counts.toArrow().to_pandas()  # bounded by the vocabularies, see count_links
     table["best"] = table["n"] == table.groupby("b_id")["n"].transform("max")
-    table["key"] = (table["a_id"].astype("int64") * 2**32) + table["b_id"]
+    table["key"] = table["a_id"].astype("int64") * 2**32 + table["b_id"]
     table = table.sort_values("key")
     keys, n, best = (table[name].to_numpy() for name in ("key", "n", "best"))
 
-    def strength(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        at = np.searchsorted(keys, _link_keys(a_ids, b_ids, a_sizes, b_sizes))
-        edges = np.concatenate(([0], np.cumsum(a_sizes.value_lengths().to_numpy())))
-        sums = [np.diff(np.concatenate(([0], np.cumsum(values[at], dtype="i8")))[edges]) for values in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(values) for values in sums], ["n_best", "count_sum"])
+    def strength(*columns: pa.Array) -> pa.Array:
+        sums = [np.zeros((3, 0), "i8")]
+        for part in _slices(columns):
+            at = np.searchsorted(keys, _link_keys(*part))
+            links = [marks.count(1) for marks in part[2].to_pylist()]
+            running = [np.concatenate(([0], np.cumsum(values[at], dtype="i8"))) for values in (best, n)]
+            sums.append([links, *(np.diff(total[np.cumsum([0, *links])]) for total in running)])
+        return pa.StructArray.from_arrays([*map(pa.array, np.concatenate(sums, axis=1))], names)
 
-    return F.arrow_udf(strength, "n_best bigint, count_sum bigint")("a_ids", "b_ids", "a_sizes", "b_sizes")
+    names = ["n_links", "n_best", "count_sum"]
+    return F.arrow_udf(strength, ", ".join(f"{name} bigint" for name in names))(*TOKENS)
 
 
 @lru_cache(maxsize=1)
@@ -214,40 +230,39 @@ def _written_ids(size: int) -> list[bytes]:
     return [b"%d%c" % (i, end) for i in range(size) for end in b",|;"]
 
 
-def _groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    codes, places = [], []
-    sizes_a, sizes_b = _flat(a_sizes), _flat(b_sizes)
-    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
-    for ids, sizes, ends, before, mark in (
-        (_flat(a_ids), sizes_a, ends_a, ends_b - sizes_b, 1), (_flat(b_ids), sizes_b, ends_b, ends_a, 2),
-    ):
-        code = 3 * ids
-        code[ends - 1] += mark
-        codes.append(code)
-        places.append(np.arange(len(ids)) + np.repeat(before, sizes))
-    line = np.empty(sum(map(len, codes)), "i8")
-    line[np.concatenate(places)] = np.concatenate(codes)
+def written_groups(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> Iterator[bytes]:
+    """Every row's groups as text, such as ``1,2|3;4|5,6``: A ids, a bar and B ids."""
+    (a, last_a), (b, last_b) = _tokens(a_ids, a_ends), _tokens(b_ids, b_ends)
+    # A token comes after its own side's earlier ones and the other side's groups before it.
+    ends_a, ends_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+    line = np.empty(len(a) + len(b), "i8")
+    line[np.arange(len(a)) + np.concatenate(([0], ends_b))[group_a]] = 3 * a + last_a
+    line[np.arange(len(b)) + ends_a[group_b]] = 3 * b + 2 * last_b
     known = _written_ids(1 << max(16, int(line.max(initial=0) // 3).bit_length()))
-    tokens = a_ids.value_lengths().to_numpy() + b_ids.value_lengths().to_numpy()
-    digests = []
-    for start, n in zip((np.cumsum(tokens) - tokens).tolist(), tokens.tolist()):
-        text = b"".join(map(known.__getitem__, line[start : start + n].tolist()))
-        digests.append(hashlib.sha256(text[:-1]).hexdigest() if n else "")
-    return pa.array(digests, "string")
+    start = 0
+    for n in (len(x) + len(y) for x, y in zip(a_ends.to_pylist(), b_ends.to_pylist())):
+        yield b"".join(map(known.__getitem__, line[start : start + n].tolist()))[:-1]
+        start += n
+
+
+def _digests(*columns: pa.Array) -> pa.Array:
+    texts = (text for part in _slices(columns) for text in written_groups(*part))
+    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts], "string")
 
 
 def documents_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the tokens of both tokenizers, their groups and links, and how common those links are."""
     paths = tokenizer_file(TOKENIZER_A), tokenizer_file(TOKENIZER_B)
     aligned = stored(align_tokens(documents(spark, data_dir), *paths), "token_alignment")
-    digest = F.arrow_udf(_groups_digest, "string")("a_ids", "b_ids", "a_sizes", "b_sizes")
-    groups = F.size("a_sizes").cast("long")
+    count = lambda marks: F.octet_length(marks).cast("long")
     return aligned.select(
         "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        groups.alias("n_groups"),
-        groups.alias("n_links"),
-        link_strength(count_links(aligned)).alias("strength"),
-        digest.alias("groups_sha256"),
-    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "strength.n_best", "strength.count_sum", "groups_sha256")
+        count("a_ends").alias("n_a"),
+        count("b_ends").alias("n_b"),
+        link_strength(count_links(aligned)).alias("links"),
+        F.arrow_udf(_digests, "string")(*TOKENS).alias("groups_sha256"),
+    ).select(
+        "doc_id", "n_a", "n_b", F.col("links.n_links").alias("n_groups"),
+        "links.n_links", "links.n_best", "links.count_sum", "groups_sha256",
+    )

@@ -1,6 +1,5 @@
 """Links between two tokenizers' tokens, against their ends compared one by one."""
 
-import hashlib
 from collections import Counter
 
 import numpy as np
@@ -57,20 +56,21 @@ def test_alignment_equals_common_ends(spark, libraries):
     docs = spark.createDataFrame([(i, t, None, None, None, "clash") for i, t in enumerate(texts)], SCHEMA)
     aligned = align_tokens(docs.withColumnRenamed("kept", "a_ids"), *PATHS).persist()
     strength = aligned.select("doc_id", link_strength(count_links(aligned)).alias("s")).select("doc_id", "s.*")
-    digest = token_alignment.F.arrow_udf(token_alignment._groups_digest, "string")
-    digests = collect(aligned.select("doc_id", digest("a_ids", "b_ids", "a_sizes", "b_sizes").alias("d")))
+    table = aligned.toArrow().combine_chunks()
+    columns = [table[name].combine_chunks() for name in token_alignment.TOKENS]
+    lines = dict(zip(table["doc_id"].to_pylist(), token_alignment.written_groups(*columns)))
     got, scores = collect(aligned), collect(strength)
     want = {i: groups_of(text, libraries) for i, text in enumerate(texts)}
     counts = Counter((a[-1], b[-1]) for groups in want.values() for a, b in groups)
     best = {b: max(n for (_, other), n in counts.items() if other == b) for _, b in counts}
     for i, groups in want.items():
-        row = got[i]
-        assert (row["a_ids"], row["b_ids"]) == (sum((a for a, _ in groups), []), sum((b for _, b in groups), []))
-        assert list(zip(row["a_sizes"], row["b_sizes"])) == [(len(a), len(b)) for a, b in groups]
+        for side, ids, ends in ((0, "a_ids", "a_ends"), (1, "b_ids", "b_ends")):
+            assert np.frombuffer(got[i][ids], "<u2").tolist() == sum((group[side] for group in groups), [])
+            assert [*got[i][ends]] == [int(k == len(group[side]) - 1) for group in groups for k in range(len(group[side]))]
         n = [(counts[a[-1], b[-1]], best[b[-1]]) for a, b in groups]
-        assert tuple(scores[i])[1:] == (sum(x == y for x, y in n), sum(x for x, _ in n))
+        assert tuple(scores[i])[1:] == (len(n), sum(x == y for x, y in n), sum(x for x, _ in n))
         written = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-        assert digests[i]["d"] == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
+        assert lines[i].decode() == written
     assert sum(map(bool, want.values())) > 12
 
 
