@@ -122,17 +122,30 @@ def ntz_from_wall_micros(micros: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hh, mi, sec)
 
 
+def _digest(text: Column | str) -> Column:
+    return F.sha2(_col(text).cast("binary"), 256)
+
+
 def json_values(text: Column | str, schema: T.StructType) -> Column:
-    """The JSON objects that make up ``text``, as an array of ``schema``.
+    """The JSON objects that make up ``text``, and one more that marks its end, as an array of ``schema``.
 
-    Parsed inside brackets, so that text after the first object is read too:
-    the text is one JSON object exactly when the array has one element that
-    is not null. Other text gives null, no element or several.
+    The text is parsed inside brackets, followed by an object with its own
+    SHA-256, so text that closes the bracket itself is told from a whole
+    object; see ``is_whole_object``.
     """
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    marked = T.StructType([*schema.fields, T.StructField("__digest", T.StringType())])
+    closed = F.concat(F.lit("["), _col(text), F.lit(',{"__digest":"'), _digest(text), F.lit('"}]'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(closed, T.ArrayType(marked), options)
+
+
+def is_whole_object(found: Column | str, text: Column | str) -> Column:
+    """True when ``text``, whose ``json_values`` are ``found``, is one JSON object."""
+    first, last = (F.get(_col(found), F.lit(i)) for i in (0, 1))
+    return (F.size(_col(found)) == 2) & first.isNotNull() & (last["__digest"] == _digest(text))
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is a JSON object, false for other text, null for null."""
     found = json_values(text, T.StructType([T.StructField("_", T.StringType())]))
-    return F.when(_col(text).isNotNull(), F.coalesce((F.size(found) == 1) & F.get(found, 0).isNotNull(), F.lit(False)))
+    return F.when(_col(text).isNotNull(), F.coalesce(is_whole_object(found, text), F.lit(False)))

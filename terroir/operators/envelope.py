@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.parsing import calendar_date, json_values, local_time_parts
+from terroir.functions.parsing import calendar_date, is_whole_object, json_values, local_time_parts
 from terroir.schemas import (
     FLAT_COLUMNS,
     FULL_ENVELOPE_SCHEMA,
@@ -71,7 +71,7 @@ def parse_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
     schema = FULL_ENVELOPE_SCHEMA if full else TRANSFORM_ENVELOPE_SCHEMA
     daily = [n for n, _ in WEATHER_DAILY] if full else TRANSFORM_DAILY
     parsed = messages.withColumn("__found", json_values("value", schema))
-    parsed = parsed.withColumn("__env", F.when(F.size("__found") == 1, F.get("__found", F.lit(0))))
+    parsed = parsed.withColumn("__env", F.when(is_whole_object("__found", "value"), F.get("__found", F.lit(0))))
     env = F.col("__env")
     w = env["weather_data"]
     cols = (
@@ -96,8 +96,9 @@ def flatten_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
     keep = [F.col(c) for c in ("received_at",) if c in messages.columns]
     # Exploding the one object of a message drops all other messages, so that
     # each value is parsed once.
-    found = messages.select(*keep, json_values("value", schema).alias("__found"))
-    parsed = found.select(*keep, F.explode(F.when(F.size("__found") == 1, F.col("__found"))).alias("__env"))
+    found = messages.select(*keep, "value", json_values("value", schema).alias("__found"))
+    only = F.when(is_whole_object("__found", "value"), F.slice("__found", 1, 1))
+    parsed = found.select(*keep, F.explode(only).alias("__env"))
     env = F.col("__env")
     w = env["weather_data"]
     cols = (

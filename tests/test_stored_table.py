@@ -31,7 +31,8 @@ def test_only_whole_json_objects_are_messages(spark):
     good = envelope("r1", "A", "p1", "2024-01-01", "%VWC", "40")
     # Deliberately malformed messages, made up for the test.
     bad = [good + " x", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("site-A", "site\tA"),
-           f"[{good}]", good[:40], "null", "7", ""]
+           f"[{good}]", good[:40], "null", "7", "", good + "] trailing text", good + ",null] x", good + ",{}]",
+           good + ',{"__digest": ""}] x', good.replace('"40"', "NaN"), good.replace('"40"', "-Infinity")]
     rows = messages(spark, good, *bad, None)
     assert sorted(r["value"] for r in corrupt_messages(rows).collect()) == sorted(bad)
     parsed = parse_envelope(rows).collect()
