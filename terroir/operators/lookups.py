@@ -120,6 +120,10 @@ def _newest_dates(rows: DataFrame, n: int) -> DataFrame:
     return rows if found[0] is None else rows.where(F.col("date") >= F.lit(found[0]))
 
 
+def _newest(rows: DataFrame, n: int) -> DataFrame:
+    return rows.orderBy(*newest_first()).limit(n)
+
+
 def latest_rows(rows: DataFrame, n: int = DEFAULT_N, per: list[str] | None = None) -> DataFrame:
     """The ``n`` newest rows, or with ``per`` the ``n`` newest of every group.
 
@@ -132,7 +136,7 @@ def latest_rows(rows: DataFrame, n: int = DEFAULT_N, per: list[str] | None = Non
     whose group keys are null are left out.
     """
     if not per:
-        return _newest_dates(rows, n).orderBy(*newest_first()).limit(n)
+        return _newest(_newest_dates(rows, n), n)
     w = Window.partitionBy(*per).orderBy(*newest_first())
     keyed = rows
     for c in per:
@@ -158,7 +162,7 @@ def by_site_probe(rows: DataFrame, site_id: str, probe_id: str, n: int = DEFAULT
 
 def by_site_date(rows: DataFrame, site_id: str, date: str, n: int = DEFAULT_N) -> DataFrame:
     """Newest rows of one site on one day."""
-    return latest_rows(match(rows, site_id, date=date), n)
+    return _newest(match(rows, site_id, date=date), n)
 
 
 def by_site_range(rows: DataFrame, site_id: str, start_date: str, end_date: str, n: int = DEFAULT_N) -> DataFrame:
@@ -168,7 +172,7 @@ def by_site_range(rows: DataFrame, site_id: str, start_date: str, end_date: str,
 
 def by_site_probe_date(rows: DataFrame, site_id: str, probe_id: str, date: str, n: int = DEFAULT_N) -> DataFrame:
     """Newest rows of one probe on one day."""
-    return latest_rows(match(rows, site_id, probe_id=probe_id, date=date), n)
+    return _newest(match(rows, site_id, probe_id=probe_id, date=date), n)
 
 
 def by_site_probe_range(
@@ -182,7 +186,7 @@ def by_site_probe_date_unit(
     rows: DataFrame, site_id: str, probe_id: str, date: str, unit: str, n: int = DEFAULT_N
 ) -> DataFrame:
     """Newest rows of one probe, day and unit."""
-    return latest_rows(match(rows, site_id, probe_id=probe_id, date=date, unit=unit), n)
+    return _newest(match(rows, site_id, probe_id=probe_id, date=date, unit=unit), n)
 
 
 def by_site_probe_unit_range(

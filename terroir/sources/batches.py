@@ -4,7 +4,8 @@ Every write has a run folder of its own, and every row carries the attempt that
 stored its batch. Once a write has succeeded, a log beside the rows records
 which attempt of which batch it holds. Readers take the newest finished attempt
 of every batch from the log, so a retried batch counts once, an unfinished
-write is never seen, and a batch rewritten without rows is empty. Batch ids are
+write is never seen, and a batch rewritten without rows is empty. They list and
+open only the folders of runs that still hold such an attempt. Batch ids are
 data, not folder names, and may hold any character.
 
 The rows can also be rewritten as a whole (``rewrite_batches``): they move to a
@@ -31,9 +32,12 @@ def rows_path(path: str) -> str:
     return f"{path}/rows"
 
 
+def _run_path(path: str, run: str) -> str:
+    return f"{rows_path(path)}/{RUN}={run}"
+
+
 def _write_rows(rows: DataFrame, path: str, run: str, partition_by: tuple[str, ...]) -> None:
-    out = rows.withColumn(RUN, F.lit(run))
-    out.write.mode("append").partitionBy(*partition_by, RUN).parquet(rows_path(path))
+    rows.write.partitionBy(*partition_by).parquet(_run_path(path, run))
 
 
 def _log(attempts: DataFrame, path: str, run: str) -> None:
@@ -52,31 +56,47 @@ def append_batches(rows: DataFrame, path: str, batch_id: str | Column, partition
     _log(one.select(batch.alias("batch"), attempt.alias(ATTEMPT)).distinct(), path, run)
 
 
-def finished_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """``batch``, its newest finished ``attempt`` and the newest ``run`` that holds it."""
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """``batch``, ``attempt`` and ``run`` of every finished write, rewrites included."""
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], LOG_SCHEMA)
-    newest = log.groupBy("batch").agg(F.max(F.struct(ATTEMPT, RUN)).alias("newest"))
+
+
+def finished_attempts(log: DataFrame) -> DataFrame:
+    """``batch``, its newest finished ``attempt`` and the newest ``run`` that holds it."""
+    # The log has one short row per batch and write; one task sums it up without a shuffle.
+    newest = log.coalesce(1).groupBy("batch").agg(F.max(F.struct(ATTEMPT, RUN)).alias("newest"))
     return newest.select("batch", "newest.*")
 
 
-def _current_rows(spark: SparkSession, path: str, schema: T.StructType, finished: DataFrame) -> DataFrame:
-    # ``finished`` fixed its list of log files when it was made, before the rows
-    # are listed here: whatever it names is found, even beside a running rewrite.
+def _current_rows(spark: SparkSession, path: str, schema: T.StructType, log: DataFrame) -> DataFrame:
+    # ``log`` fixed its list of files when it was made: whatever it names is
+    # found, even beside a running rewrite.
+    logged = log.coalesce(1).groupBy("batch").agg(
+        F.max(F.struct(ATTEMPT, RUN)).alias("newest"), F.collect_set(F.struct(ATTEMPT, RUN)).alias("all")
+    )
+    writes = logged.select("newest", F.explode("all").alias("write"))
+    runs = writes.groupBy(F.col(f"write.{RUN}").alias(RUN)).agg(
+        F.bool_or(F.col("write") == F.col("newest")).alias("live"),
+        F.bool_and(F.col("write") == F.col("newest")).alias("whole"),
+    ).where("live").collect()
     full = T.StructType([*schema.fields, T.StructField(ATTEMPT, T.StringType()), T.StructField(RUN, T.StringType())])
-    rows = spark.read.schema(full).parquet(rows_path(path))
-    # Skips the folders of runs that a later rewrite has replaced.
-    oldest = finished.agg(F.min(RUN)).first()[0]
-    return rows.where(F.col(RUN) >= F.lit(oldest)).join(finished, [ATTEMPT, RUN], "left_semi")
+    if not runs:
+        return spark.createDataFrame([], full)
+    folders = [_run_path(path, row[RUN]) for row in runs]
+    rows = spark.read.schema(full).option("basePath", rows_path(path)).parquet(*folders)
+    if all(row["whole"] for row in runs):
+        return rows
+    return rows.join(finished_attempts(log), [ATTEMPT, RUN], "left_semi")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of every batch's newest finished attempt."""
-    return _current_rows(spark, path, schema, finished_attempts(spark, path)).select(*schema.fieldNames())
+    """The rows of every batch's newest finished attempt; none when nothing was ever written."""
+    return _current_rows(spark, path, schema, read_log(spark, path)).select(*schema.fieldNames())
 
 
 def rewrite_batches(
@@ -94,7 +114,7 @@ def rewrite_batches(
     are kept. Run one rewrite of a table at a time: of two at once, the later
     one wins.
     """
-    run, finished = new_id(), finished_attempts(spark, path)
-    rows = _current_rows(spark, path, schema, finished).drop(RUN)
+    run, log = new_id(), read_log(spark, path)
+    rows = _current_rows(spark, path, schema, log).drop(RUN)
     _write_rows(change(rows).select(*schema.fieldNames(), ATTEMPT), path, run, partition_by)
-    _log(finished, path, run)
+    _log(finished_attempts(log), path, run)

@@ -32,7 +32,9 @@ def test_compaction_keeps_rows_and_batches(spark):
         append_sensor_data(site_a.where(F.abs(F.hash("id")) % 3 == part), path, f"a/{part}", rebalance=False)
     append_sensor_data(site_b, path, "b")
     open_before = read_sensor_table(spark, path)
+    files = len(open_before.inputFiles())
     compacted = compact_sensor_table(spark, path)
+    assert len(compacted.inputFiles()) < files
     assert compacted.count() == 9 and compacted.exceptAll(rows).count() == 0
     assert open_before.exceptAll(rows).count() == 0 and open_before.count() == 9
     runs = spark.read.parquet(f"{path}/rows")
@@ -44,6 +46,7 @@ def test_compaction_keeps_rows_and_batches(spark):
     append_sensor_data(site_b, path, "c")
     append_sensor_data(site_b, path, "d")
     assert compact_sensor_table(spark, path).count() == 6 + 2 * 3
+    assert len(compact_sensor_table(spark, path).inputFiles()) == rows.select("date").distinct().count()
 
 
 def test_a_rewrite_that_breaks_off_changes_nothing(spark, monkeypatch):

@@ -56,7 +56,7 @@ def test_unfinished_write_is_not_seen(spark):
     append_sensor_data(rows, path, "a")
     late = "99999999999999999999-broken"
     broken = rows.limit(2).withColumns({"attempt": F.lit(late), "run": F.lit(late)})
-    broken.write.mode("append").partitionBy("date", "run").parquet(f"{path}/rows")
+    broken.write.mode("append").partitionBy("run", "date").parquet(f"{path}/rows")
     assert read_sensor_table(spark, path).count() == 9
 
 
