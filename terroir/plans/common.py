@@ -65,9 +65,10 @@ def sensor_rows(spark: SparkSession, data_dir: str, table: str | None = None) ->
     if key not in _BUILT:
         path = run_dir(spark, "sensor_data")
         write_sensor_table(build_sensor_data(messages(spark, data_dir)), path)
-        _BUILT[key] = path
-    return read_sensor_table(spark, _BUILT[key])
+        # Nothing else writes to this folder, so its files are listed once.
+        _BUILT[key] = read_sensor_table(spark, path)
+    return _BUILT[key]
 
 
 # Tables built in this process, by application and input.
-_BUILT: dict[tuple[str, str | None], str] = {}
+_BUILT: dict[tuple[str, str | None], DataFrame] = {}
