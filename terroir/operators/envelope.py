@@ -89,11 +89,12 @@ def flatten_envelope(messages: DataFrame, full: bool = False) -> DataFrame:
 
     Other messages (malformed, empty or null values) are left out. Reading
     fields come first with ``site_id`` and ``local_time`` leading, then the
-    weather metadata, unit labels and the daily arrays unchanged.
+    weather metadata, unit labels and the daily arrays unchanged, and last the
+    messages' ``received_at`` and ``digest``, if they have them.
     """
     daily = [n for n, _ in WEATHER_DAILY] if full else TRANSFORM_DAILY
     schema = FULL_ENVELOPE_SCHEMA if full else TRANSFORM_ENVELOPE_SCHEMA
-    keep = [F.col(c) for c in ("received_at",) if c in messages.columns]
+    keep = [F.col(c) for c in ("received_at", "digest") if c in messages.columns]
     # Exploding the one object of a message drops all other messages, so that
     # each value is parsed once.
     found = messages.select(*keep, "value", json_values("value", schema).alias("__found"))

@@ -607,3 +607,63 @@ SELECT site_id, date, count(*) AS n_messages, count(*) FILTER (WHERE delay_h IS
   max(delay_h) AS max_delay_hours
 FROM d GROUP BY site_id, date
 """
+
+_MEASURED = f"""
+SELECT DISTINCT id, site_id, probe_id, unit, event_time,
+  CASE WHEN v <> -9999 THEN v END AS v, CASE WHEN v <> -9999 THEN dec END AS dec
+FROM (SELECT *, {_value('soil_value')} AS v, {_decimal('soil_value')} AS dec, {_split('local_time')} FROM soil_readings)
+WHERE event_time IS NOT NULL
+"""
+
+MOISTURE_WITH_TEMPERATURE = f"""
+WITH m AS ({_MEASURED}), t AS (
+  SELECT site_id, event_time, CAST(sum(dec) AS DOUBLE) / count(*) AS temperature FROM m
+  WHERE unit = '°C' AND v IS NOT NULL AND site_id IS NOT NULL GROUP BY ALL
+)
+SELECT m.id, m.site_id, m.probe_id, m.event_time, m.v AS moisture, t.temperature, t.event_time AS temperature_time
+FROM (FROM m WHERE unit = '%VWC') m ASOF LEFT JOIN t ON m.site_id = t.site_id AND m.event_time >= t.event_time
+"""
+
+# Each instant of a probe with its rules; an episode is a run of instants with equal counts of quiet ones before.
+_EPISODES = f"""
+WITH r AS (
+  SELECT site_id, probe_id, event_time AS instant, soil_moisture_content AS m, water_stress_index AS w
+  FROM (SELECT * EXCLUDE (date, time), {_split('local_time')} FROM {_ROWS})
+), i AS (
+  SELECT site_id, probe_id, rule, instant,
+    bool_or(CASE rule WHEN 'irrigate_now' THEN m < 12.5 ELSE w > 0.4 END) AS fires
+  FROM r, (VALUES ('irrigate_now'), ('water_stress')) AS rules(rule)
+  WHERE site_id IS NOT NULL AND probe_id IS NOT NULL AND instant IS NOT NULL AND m IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT *, count(*) FILTER (WHERE NOT fires) OVER (PARTITION BY site_id, probe_id, rule ORDER BY instant) AS spell FROM i
+)
+SELECT site_id, probe_id, rule, min(instant) AS started_at, max(instant) AS last_at FROM n WHERE fires
+GROUP BY site_id, probe_id, rule, spell
+"""
+
+ALERT_DRY_SPELLS = f"""
+WITH e AS ({_EPISODES}), d AS (
+  SELECT CAST(date AS DATE) AS day FROM ({BUILD_WEATHER_DIMENSION}) WHERE precipitation_sum = 0
+), s AS (
+  SELECT min(day) AS spell_start, max(day) AS spell_end
+  FROM (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS run FROM d) GROUP BY run
+)
+SELECT e.*, spell_start, spell_end, CASE WHEN spell_start IS NULL THEN 0 ELSE date_diff('day',
+  greatest(spell_start, CAST(started_at AS DATE)), least(spell_end, CAST(last_at AS DATE))) + 1 END AS n_shared_days
+FROM e LEFT JOIN s ON spell_start <= CAST(last_at AS DATE) AND spell_end >= CAST(started_at AS DATE)
+"""
+
+READINGS_DRILLDOWN = f"""
+WITH m AS (
+  SELECT replace(unit, '{_MU}', '{_MICRO}') AS unit, site_id, probe_id, v, dec, CAST(event_time AS DATE) AS day,
+    CAST(date_trunc('month', event_time) AS DATE) AS month
+  FROM ({_MEASURED}) WHERE v IS NOT NULL AND site_id IS NOT NULL AND probe_id IS NOT NULL
+), p AS (
+  SELECT *, unnest(['all', 'site', 'probe']) AS place FROM m WHERE unit IN {_ALLOWED}
+), q AS (SELECT *, unnest(['all', 'month', 'day']) AS period FROM p)
+SELECT unit, place, period, CASE WHEN place <> 'all' THEN site_id END AS site_id,
+  CASE WHEN place = 'probe' THEN probe_id END AS probe_id,
+  CASE period WHEN 'month' THEN month WHEN 'day' THEN day END AS period_start,
+  count(*) AS n_readings, CAST(sum(dec) AS DOUBLE) / count(*) AS mean_value, min(v) AS min_value, max(v) AS max_value
+FROM q GROUP BY ALL
+"""

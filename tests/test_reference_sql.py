@@ -2,7 +2,7 @@
 
 import pytest
 
-from terroir.plans import ingest, insights, quality, reference_sql as sql, serve, streams, transform
+from terroir.plans import analysis, ingest, insights, quality, reference_sql as sql, serve, streams, transform
 from tests.compare import difference
 from tests.conftest import data_dir
 
@@ -59,6 +59,9 @@ CASES = {
     "ets_forecast": insights.ets_forecast,
     "reading_quality": quality.reading_quality,
     "late_messages": quality.late_messages,
+    "moisture_with_temperature": analysis.moisture_with_temperature,
+    "alert_dry_spells": analysis.alert_dry_spells,
+    "readings_drilldown": analysis.readings_drilldown,
 }
 
 # Streaming jobs whose drained result equals a batch query's reference SQL.
