@@ -1,6 +1,7 @@
 """As-of and interval joins, moisture ranges, table comparison and message streams on hand-built rows."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from terroir.operators import compare, intervals, ranges
 from terroir.operators.asof import moisture_with_temperature, with_latest
 from terroir.operators.drilldown import readings_drilldown
-from terroir.schemas import MESSAGES_SCHEMA, READINGS_SCHEMA
+from terroir.schemas import MESSAGES_SCHEMA, READINGS_SCHEMA, WEATHER_CALLS_SCHEMA
 from terroir.session import run_dir
 from terroir.streaming.bursts import start_upload_bursts
 from terroir.streaming.common import drain
 from terroir.streaming.hourly import read_hourly_moisture, start_hourly_moisture
-from tests.messages import envelope
+from terroir.streaming.weather import start_await_weather
+from tests.messages import envelope, weather_body
 
 
 def readings(spark, *rows):
@@ -152,3 +154,24 @@ def test_late_messages_change_their_hour(spark, cuts):
         assert hours.count() == hours.select("site_id", "hour_start").distinct().count() > 0
     got = sorted((r["hour_start"].day, *tuple(r)[2:]) for r in hours.collect())
     assert got == [(1, 3, 35.0, 30.0, 40.0), (2, 1, 1.0, 1.0, 1.0)]
+
+
+def test_messages_wait_for_their_weather(spark):
+    run, start = run_dir(spark, "tests"), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def land(messages, *calls):
+        spark.createDataFrame(messages, MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/messages")
+        rows = [(i, date, 0.0, 0.0, start + dt.timedelta(days=day), status, json.dumps(weather_body("2024-01-01")))
+                for i, date, day, status in calls]
+        spark.createDataFrame(rows, WEATHER_CALLS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/calls")
+        drain(start_await_weather(spark, f"{run}/messages", f"{run}/calls", f"{run}/out", f"{run}/checkpoint", state_partitions=2))
+        return sorted((r["id"], r["fetch_id"] is not None, r["temperature_2m_mean"]) for r in spark.read.parquet(f"{run}/out").collect())
+
+    undated = message(1, "A", rid="undated")
+    undated = (*undated[:2], undated[2].replace('"date": "2024-01-01", "time"', '"date": null, "time"'))
+    land([message(0, "A"), message(0, "A"), undated, message(0, None)], (1, "2024-01-01", 0, 503), (2, "2024-01-02", 0, 200))
+    got = land([message(1440, "A", rid="next")], (3, "2024-01-01", 1, 200), (4, "2024-01-01", 2, 200))
+    assert got == [("next", True, 20.0), ("r", True, 20.0), ("r", True, 20.0)]
+    last = 1440 * 60
+    land([message(last, "A", rid="late")], (5, "2024-02-01", 60, 200))
+    assert land([message(last + 1, "A", rid="later")], (6, "2024-02-01", 60, 200)) == sorted([*got, ("undated", False, None)])
