@@ -4,7 +4,9 @@ Each rule looks at one trait of a text and votes that it is prose, votes that
 it is junk, or abstains. No rule decides alone. Expectation-maximisation over
 the votes of the whole corpus estimates how often each rule is right on prose
 and on junk, without labels, and a document is kept when the posterior
-probability that it is prose reaches ``KEEP_AT``.
+probability that it is prose reaches ``KEEP_AT``. Several rules see each common
+kind of junk, so a rule is trusted as far as the others bear it out: where its
+junk votes mostly stand alone, it is taken to be often wrong on prose.
 
 The votes of a document form one of at most ``3 ** len(RULES)`` patterns, so
 the corpus reaches the estimator as a table of pattern counts whose size does
@@ -13,7 +15,10 @@ not grow with the data.
 
 from __future__ import annotations
 
+import re
+import string
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,9 +32,6 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 KEEP_AT = 0.5
 
-# The limits below are set so that a rule takes at most this share of prose for junk.
-FALSE_ALARMS = 0.001
-
 # Each rule: trait, value up to which it votes prose, value from which it votes junk.
 RULES = (
     ("symbols_per_word", 0.02, 0.1),
@@ -40,7 +42,11 @@ RULES = (
     ("digits", 0.1, 0.3),
     ("long_words", 0.8, 0.92),
     ("odd_word_length", 2.5, 4.0),
+    ("symbol_runs_per_word", 0.02, 0.1),
+    ("punctuation", 0.06, 0.1),
 )
+SYMBOL_RUN = re.compile(rb"[#*$%&|<>]+")
+PUNCTUATION = string.punctuation.encode()
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -81,6 +87,8 @@ def text_features(text: str) -> tuple[int, int, int, int, int, int]:
         sum(map(data.count, b"0123456789")) / word_chars,
         sum(len(word) > 3 for word in letters.split()) / n,
         abs(word_chars / n - 5.5),
+        len(SYMBOL_RUN.findall(data)) / n if symbols else 0.0,
+        (len(data) - len(data.translate(None, PUNCTUATION))) / word_chars,
     )
     votes = 0
     for i, (value, (_, prose, junk)) in enumerate(zip(traits, RULES)):
@@ -92,34 +100,41 @@ def _features(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_features(text) for text in texts], columns=[*COUNTS, "votes"])
 
 
-def prose_probability(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
-    """Posterior probability of prose for each vote pattern.
+@dataclass(frozen=True)
+class VoteModel:
+    """What the votes of a corpus say about its rules and documents."""
+
+    right: np.ndarray  # [rule] share of prose votes on prose
+    wrong: np.ndarray  # [rule] share of prose votes on junk
+    posterior: np.ndarray  # [pattern] probability of prose
+
+
+def weigh_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteModel:
+    """Estimate every rule's accuracy, and with them each vote pattern's probability of prose.
 
     ``patterns`` holds one row of votes (2 prose, 1 abstain, 0 junk) per
     pattern and ``counts`` its number of documents. The model has a share of
     prose and, per rule, the chance of a prose vote on prose and on junk;
-    abstentions say nothing. Each rule knows one kind of junk only and votes
-    prose on all others, so false alarms are held to ``FALSE_ALARMS``: without
-    that bound, junk that a single rule recognises would be explained as prose.
+    abstentions say nothing. It starts from rules that are usually right, and
+    ten made-up documents hold each estimate where the corpus says little.
     """
-    prose_vote, junk_vote = patterns == 2, patterns == 0
-    right, wrong = np.full(patterns.shape[1], 1 - FALSE_ALARMS), np.full(patterns.shape[1], 0.8)
-    share = 0.9
-    posterior = np.full(len(patterns), share)
+    prose_vote, junk_vote = (patterns == 2).astype("f8"), (patterns == 0).astype("f8")
+    votes = prose_vote + junk_vote
+    right, wrong = (np.full(patterns.shape[1], start) for start in (0.95, 0.7))
+    share, posterior = 0.9, np.full(len(patterns), 0.9)
     for _ in range(rounds):
         odds = np.log(share / (1 - share))
         odds = odds + prose_vote @ np.log(right / wrong) + junk_vote @ np.log((1 - right) / (1 - wrong))
         updated = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
         good, bad = counts * updated, counts * (1 - updated)
         share = (good.sum() + 9) / (counts.sum() + 10)
-        right = (good @ prose_vote + 10) / (good @ (prose_vote | junk_vote) + 10.001)
-        right = np.maximum(right, 1 - FALSE_ALARMS)
-        wrong = (bad @ prose_vote + 8) / (bad @ (prose_vote | junk_vote) + 10)
+        right = (good @ prose_vote + 9.5) / (good @ votes + 10)
+        wrong = (bad @ prose_vote + 7) / (bad @ votes + 10)
         done = np.abs(updated - posterior).max(initial=0) < 1e-9
         posterior = updated
         if done:
             break
-    return posterior
+    return VoteModel(right, wrong, posterior)
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
@@ -138,7 +153,7 @@ def score_quality(docs: DataFrame) -> DataFrame:
     seen = scored.groupBy(F.col(f"{found}.votes").alias("votes")).count().toPandas()
     codes = seen["votes"].to_numpy("int64")
     patterns = codes[:, None] // 3 ** np.arange(len(RULES)) % 3
-    posterior = prose_probability(patterns, seen["count"].to_numpy("float64"))
+    posterior = weigh_votes(patterns, seen["count"].to_numpy("float64")).posterior
     table = docs.sparkSession.createDataFrame(
         [(int(code), float(p)) for code, p in zip(codes, posterior)], f"{votes} long, {votes}_p double"
     )
