@@ -5,6 +5,8 @@ corpus's suffix array. The array is never built whole; as in difference-cover
 sorting, a sample of the suffixes is brought into order first, and the others
 follow from the sampled one ahead of them:
 
+* Whole copies of an earlier text are set aside first: all their bytes are shared,
+  and what they share with others the earlier text has as well.
 * Sampled are the positions whose ``SEED``-byte string has the least hash among
   all that start within some ``LENGTH``-byte string. The choice depends on the
   bytes alone, so equal strings contain a sampled position at the same distance.
@@ -365,6 +367,23 @@ def _remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` without copies of a text with a smaller ``doc``, and those copies.
+
+    Texts without a possible copy are not shuffled, see ``exact_dedup``. Texts
+    shorter than ``LENGTH`` bytes share no string and are not set aside.
+    """
+    marked = texts.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    blooms = stored(repeated_filter(marked.select("digest")), "suffix_dedup")
+    flagged = flag_possible_copies(marked, "digest", blooms, "possible")
+    possible = flagged.filter("possible").drop("possible")
+    first = possible.groupBy("digest").agg(F.min("doc").alias("first"))
+    copy = (F.col("doc") > F.col("first")) & (F.octet_length("bytes") >= LENGTH)
+    possible = stored(possible.join(first, "digest").select(*texts.columns, copy.alias("copy")), "suffix_dedup")
+    others = flagged.filter("not possible").select(*texts.columns)
+    return others.unionByName(possible.filter("not copy").drop("copy")), possible.filter("copy").drop("copy")
+
+
 def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every row.
 
@@ -376,6 +395,7 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
         F.xxhash64("doc_id", "text").alias("row"), F.encode("text", "UTF-8").alias("bytes"),
     )
+    texts, copies = set_copies_aside(texts)
     size = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     samples = texts.select("doc", "row", "bytes").mapInArrow(
         _samples(-(-size // BUCKET_BYTES) or 1, repeated_seeds(texts)), "bucket int, block binary"
@@ -391,7 +411,11 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     joined = flagged.filter("hit").join(found, ["doc", "row"], "left").select("doc_id", "bytes", "runs")
     none = F.lit(None).cast(found.schema["runs"].dataType).alias("runs")
     others = flagged.filter("not hit").select("doc_id", "bytes", none)
-    return joined.unionByName(others).select("doc_id", remove("bytes", "runs").alias("out")).select("doc_id", "out.*")
+    left = joined.unionByName(others).select("doc_id", remove("bytes", "runs").alias("out")).select("doc_id", "out.*")
+    length = F.octet_length("bytes").cast("long")
+    gone = copies.select("doc_id", length.alias("n_bytes"), length.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+                         F.lit(b"").alias("kept"))
+    return left.unionByName(gone)
 
 
 def documents_without_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
