@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terroir.llm.packing import tokenizer_file, word_encoder
-from terroir.llm.tables import documents, text_of
-from terroir.session import run_dir
+from terroir.llm.packing import word_encoder
+from terroir.llm.tables import text_of
 from terroir.sources.batches import append_batches, read_batches
 
 GROUP = ("source", "lang", "tokenizer")
@@ -31,7 +30,11 @@ ROLLUP_SCHEMA = T.StructType(
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` (the file's name) and ``tokens`` of every row."""
+    """``doc_id``, ``source``, ``lang``, ``tokenizer`` (the file's name) and ``tokens`` of every row.
+
+    A null or empty text has no tokens but counts as a document, and equal
+    rows count each time. Null sources and languages form groups of their own.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path, 0)
@@ -68,16 +71,11 @@ def commit_changes(changes: DataFrame, store: str, batch_id: str) -> None:
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer, groups without any left out."""
+    """Documents and tokens per source, language and tokenizer, groups without any left out.
+
+    A store without commits has no totals.
+    """
     totals = read_batches(spark, store, ROLLUP_SCHEMA).groupBy(*GROUP).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
     )
     return totals.filter("documents != 0 or tokens != 0")
-
-
-def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of all documents, loaded as the first batch of a new rollup."""
-    store = run_dir(spark, "token_rollup")
-    counted = count_tokens(documents(spark, data_dir), tokenizer_file())
-    commit_changes(signed_changes(None, counted), store, "first load")
-    return token_totals(spark, store)
