@@ -377,9 +377,11 @@ def set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     blooms = stored(repeated_filter(marked.select("digest")), "suffix_dedup")
     flagged = flag_possible_copies(marked, "digest", blooms, "possible")
     possible = flagged.filter("possible").drop("possible")
-    first = possible.groupBy("digest").agg(F.min("doc").alias("first"))
-    copy = (F.col("doc") > F.col("first")) & (F.octet_length("bytes") >= LENGTH)
-    possible = stored(possible.join(first, "digest").select(*texts.columns, copy.alias("copy")), "suffix_dedup")
+    # Stored, so that its size is known: a small table of repeated texts is broadcast, and no text moves.
+    groups = possible.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    first = stored(groups.filter("first < last").select("digest", "first"), "suffix_dedup")
+    copy = F.coalesce(F.col("doc") > F.col("first"), F.lit(False)) & (F.octet_length("bytes") >= LENGTH)
+    possible = stored(possible.join(first, "digest", "left").select(*texts.columns, copy.alias("copy")), "suffix_dedup")
     others = flagged.filter("not possible").select(*texts.columns)
     return others.unionByName(possible.filter("not copy").drop("copy")), possible.filter("copy").drop("copy")
 
@@ -402,7 +404,8 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     )
     runs = samples.groupBy("bucket").applyInArrow(_compare, "doc long, row long, start long, stop long")
     found = stored(
-        runs.distinct().groupBy("doc", "row").agg(F.collect_list(F.struct("start", "stop")).alias("runs")),
+        # A set, as rows that are equal in id and text have the same runs.
+        runs.groupBy("doc", "row").agg(F.collect_set(F.struct("start", "stop")).alias("runs")),
         "suffix_dedup",
     )
     remove = F.pandas_udf(_remove, "n_bytes long, n_removed long, n_spans long, kept binary")
