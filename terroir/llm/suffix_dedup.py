@@ -33,6 +33,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -353,9 +354,13 @@ def _compare(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+def _compress(texts: pd.Series) -> pd.Series:
+    return texts.map(zstandard.ZstdCompressor().compress)
+
+
+def _remove(compressed: pd.Series, runs: pd.Series) -> pd.DataFrame:
     rows = []
-    for data, found in zip(texts, runs):
+    for data, found in zip(compressed.map(zstandard.ZstdDecompressor().decompress), runs):
         change = np.zeros(len(data) + 1, "i4")
         for run in found if found is not None else ():
             change[run["start"]] += 1
@@ -411,14 +416,19 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     remove = F.pandas_udf(_remove, "n_bytes long, n_removed long, n_spans long, kept binary")
     # Only texts that may have runs are joined to them; the others pass through.
     flagged = flag_possible_copies(texts, "row", repeated_filter(found.select(F.col("row").alias("digest")), 1), "hit")
-    joined = flagged.filter("hit").join(found, ["doc", "row"], "left").select("doc_id", "bytes", "runs")
-    none = F.lit(None).cast(found.schema["runs"].dataType).alias("runs")
-    others = flagged.filter("not hit").select("doc_id", "bytes", none)
-    left = joined.unionByName(others).select("doc_id", remove("bytes", "runs").alias("out")).select("doc_id", "out.*")
-    length = F.octet_length("bytes").cast("long")
-    gone = copies.select("doc_id", length.alias("n_bytes"), length.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
-                         F.lit(b"").alias("kept"))
-    return left.unionByName(gone)
+    # They travel compressed, by about a third smaller than shuffle files are by themselves.
+    compress = F.pandas_udf(_compress, "binary")
+    hit = flagged.filter("hit").select("doc_id", "doc", "row", compress("bytes").alias("compressed"))
+    left = hit.join(found, ["doc", "row"], "left").select("doc_id", remove("compressed", "runs").alias("out"))
+    length, none = F.octet_length("bytes").cast("long"), F.lit(0).cast("long")
+    others = flagged.filter("not hit").select(
+        "doc_id", length.alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("bytes").alias("kept")
+    )
+    gone = copies.select(
+        "doc_id", length.alias("n_bytes"), length.alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+        F.lit(b"").alias("kept"),
+    )
+    return left.select("doc_id", "out.*").unionByName(others).unionByName(gone)
 
 
 def documents_without_shared_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
