@@ -362,9 +362,9 @@ def _remove(compressed: pd.Series, runs: pd.Series) -> pd.DataFrame:
     rows = []
     for data, found in zip(compressed.map(zstandard.ZstdDecompressor().decompress), runs):
         change = np.zeros(len(data) + 1, "i4")
-        for run in found if found is not None else ():
-            change[run["start"]] += 1
-            change[run["stop"]] -= 1
+        if found is not None:
+            np.add.at(change, found >> 32, 1)
+            np.add.at(change, found & 0xFFFFFFFF, -1)
         gone = np.cumsum(change)[:-1] > 0
         spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
         kept = np.frombuffer(data, "u1")[~gone].tobytes() if spans else data
@@ -410,7 +410,8 @@ def remove_shared_bytes(docs: DataFrame) -> DataFrame:
     runs = samples.groupBy("bucket").applyInArrow(_compare, "doc long, row long, start long, stop long")
     found = stored(
         # A set, as rows that are equal in id and text have the same runs.
-        runs.groupBy("doc", "row").agg(F.collect_set(F.struct("start", "stop")).alias("runs")),
+        # Start and end are below 2**31, the most that a text can hold, and share one number.
+        runs.groupBy("doc", "row").agg(F.collect_set(F.shiftleft("start", 32) + F.col("stop")).alias("runs")),
         "suffix_dedup",
     )
     remove = F.pandas_udf(_remove, "n_bytes long, n_removed long, n_spans long, kept binary")
