@@ -52,6 +52,10 @@ GROUP_ROWS = 20_000
 # seeds fill it and let more samples travel; they never change the result.
 FILTER_SLOTS = 1 << 28
 FILTER_PARTS = 64
+# Seeds are counted in finer slots, eight of which share a bit of the filter. So two
+# seeds rarely pass for a repeated one, and only repeated ones take up bits.
+COUNT_SLOTS = 1 << 31
+MOST = 2**16 - 1  # counts stop here
 FLUSH_SEEDS = 1 << 20
 LAST = 2**63 - 1  # order of documents without an id
 
@@ -116,8 +120,8 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray, slice]]:
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Filter slots of all sampled seeds, as compressed gaps between sorted slots, by part of the filter."""
-    width, held = FILTER_SLOTS // FILTER_PARTS, []
+    """Count slots of all sampled seeds, as compressed gaps between sorted slots, by part of the filter."""
+    width, held = COUNT_SLOTS // FILTER_PARTS, []
 
     def flush() -> pa.RecordBatch:
         slots = np.sort(np.concatenate(held))
@@ -132,7 +136,7 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for data, ends, _ in _chunks(batch):
-            held.append((sample(np.frombuffer(data, "u1"), ends)[1] % np.uint64(FILTER_SLOTS)).astype("i8"))
+            held.append((sample(np.frombuffer(data, "u1"), ends)[1] % np.uint64(COUNT_SLOTS)).astype("i8"))
             if sum(map(len, held)) >= FLUSH_SEEDS:
                 yield flush()
     if held:
@@ -140,25 +144,33 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One part of the filter: a bit for each slot that two or more seeds fall into, and the crowded slots."""
-    width, part = FILTER_SLOTS // FILTER_PARTS, 0
-    counts = np.zeros(width, "u4")
+    """One part of the filter: bits of the count slots that two or more seeds fall into, and the crowded slots."""
+    width, part = COUNT_SLOTS // FILTER_PARTS, 0
+    counts = np.zeros(width, "u2")
     for batch in batches:
         for part, seeds, gaps in zip(*(batch.column(name).to_pylist() for name in ("part", "seeds", "gaps"))):
             slots = np.cumsum(np.frombuffer(pa.decompress(gaps, 4 * seeds, "zstd"), "<u4"), dtype="i8")
             heads = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])[: len(slots)])
-            counts[slots[heads]] += np.diff(np.append(heads, len(slots))).astype("u4")
-    bits = np.packbits(counts > 1, bitorder="little").tobytes()
+            more = np.diff(np.append(heads, len(slots)))
+            counts[slots[heads]] = np.minimum(counts[slots[heads]] + more, MOST)
+    repeated = (counts > 1).reshape(-1, FILTER_SLOTS // FILTER_PARTS).any(axis=0)
+    bits = np.packbits(repeated, bitorder="little").tobytes()
     crowded = (np.flatnonzero(counts > GROUP_ROWS) + part * width).astype("<i8").tobytes()
     yield pa.record_batch({
         "part": pa.array([part], "int32"), "bits": pa.array([bits], "binary"), "crowded": pa.array([crowded], "binary"),
     })
 
 
+def filter_slots(counted: np.ndarray) -> np.ndarray:
+    """The filter slot that each count slot shares with seven others."""
+    part, width = counted // np.uint64(COUNT_SLOTS // FILTER_PARTS), np.uint64(FILTER_SLOTS // FILTER_PARTS)
+    return part * width + counted % width
+
+
 def repeated_seeds(texts: DataFrame) -> Broadcast[tuple[bytes, bytes]]:
     """Filter of ``FILTER_SLOTS`` bits that holds every seed sampled twice or more in column ``bytes``.
 
-    With it come the slots, as 8-byte numbers, that hold more than ``GROUP_ROWS`` samples.
+    With it come the count slots, as 8-byte numbers, that hold more than ``GROUP_ROWS`` samples.
     """
     counted = texts.select("bytes").mapInArrow(_slot_counts, "part int, seeds int, gaps binary")
     rows = counted.groupBy("part").applyInArrow(_repeated_slots, "part int, bits binary, crowded binary").collect()
@@ -230,9 +242,10 @@ def _samples(
     def chunk(bytes_: bytes, ends: np.ndarray, doc: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, bytes]]:
         data, found = np.frombuffer(bytes_, "u1"), np.frombuffer(repeated.value[0], "u1")
         seeds, hashes, first, last = sample(data, ends)
-        slots = hashes % np.uint64(FILTER_SLOTS)
+        counted = hashes % np.uint64(COUNT_SLOTS)
+        slots = filter_slots(counted)
         again = (found[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype("u1") & 1).astype(bool)
-        crowded = again & np.isin(slots, np.frombuffer(repeated.value[1], "<i8").astype("u8"))
+        crowded = again & np.isin(counted, np.frombuffer(repeated.value[1], "<i8").astype("u8"))
         if crowded.any():
             owner = np.searchsorted(ends, first[crowded], side="right")
             begin = np.append(0, ends)[owner]
