@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators import asof, drilldown, intervals, ranges
+from terroir.operators import asof, drilldown, intervals, names, ranges
 from terroir.operators.insights import alert_episodes
 from terroir.plans import common
 from terroir.session import run_dir
@@ -33,6 +33,15 @@ def usual_moisture_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.usual_moisture_range(spark, store)
 
 
+def site_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names each site bore; the first half of every year arrives late and corrects what is stored."""
+    store, readings = run_dir(spark, "site_names"), common.readings(spark, data_dir)
+    late = F.coalesce(F.substring("local_time", 6, 2) <= "06", F.lit(False))
+    names.add_upload(readings.where(~late), store, "second half")
+    names.add_upload(readings.where(late), store, "first half")
+    return names.site_name_history(spark, store)
+
+
 def readings_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per unit with all subtotals by place and period, stored for dashboards."""
     path = f"{run_dir(spark, 'readings_drilldown')}/readings"

@@ -653,6 +653,17 @@ SELECT e.*, spell_start, spell_end, CASE WHEN spell_start IS NULL THEN 0 ELSE da
 FROM e LEFT JOIN s ON spell_start <= CAST(last_at AS DATE) AND spell_end >= CAST(started_at AS DATE)
 """
 
+SITE_NAME_HISTORY = f"""
+WITH i AS (
+  SELECT site_id, event_time, max(site_name) AS site_name
+  FROM (SELECT site_id, site_name, {_split('local_time')} FROM soil_readings)
+  WHERE site_id IS NOT NULL AND site_name IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+), n AS (SELECT *, lag(site_name) OVER (PARTITION BY site_id ORDER BY event_time) AS before FROM i)
+SELECT site_id, site_name, event_time AS valid_from,
+  lead(event_time) OVER (PARTITION BY site_id ORDER BY event_time) AS valid_to
+FROM n WHERE before IS DISTINCT FROM site_name
+"""
+
 READINGS_DRILLDOWN = f"""
 WITH m AS (
   SELECT replace(unit, '{_MU}', '{_MICRO}') AS unit, site_id, probe_id, v, dec, CAST(event_time AS DATE) AS day,

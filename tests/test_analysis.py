@@ -1,13 +1,14 @@
 """As-of and interval joins, moisture ranges, table comparison and message streams on hand-built rows."""
 
 import datetime as dt
+import itertools
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from terroir.operators import compare, intervals, ranges
+from terroir.operators import compare, intervals, names, ranges
 from terroir.operators.asof import moisture_with_temperature, with_latest
 from terroir.operators.drilldown import readings_drilldown
 from terroir.schemas import MESSAGES_SCHEMA, READINGS_SCHEMA, WEATHER_CALLS_SCHEMA
@@ -73,6 +74,33 @@ def test_dry_spells_end_at_gaps(spark):
     assert sorted((r[0].day, r[1].day) for r in spells.collect()) == [(1, 2), (4, 4), (6, 6)]
 
 
+def test_site_names_do_not_depend_on_the_order_of_uploads(spark):
+    rng, start = random.Random(4), dt.datetime(2024, 1, 1)
+    rows = []  # made-up sites that are renamed now and then
+    for _ in range(400):
+        at = start + dt.timedelta(hours=6 * rng.randrange(60))
+        name = rng.choice(["Hof", "hof", "Hof "]) if rng.random() < 0.1 else f"Field {(at - start).days // 5 % 2}"
+        rows.append((rng.choice(["A", "B", None]), rng.choice([name, name, name, None]), at))
+    expected = []
+    for site in "AB":
+        instants = {}
+        for s, name, at in rows:
+            if s == site and name is not None:
+                instants[at] = max(name, instants.get(at, ""))
+        runs = [list(g) for _, g in itertools.groupby(sorted(instants.items()), key=lambda x: x[1])]
+        ends = [run[0][0] for run in runs[1:]] + [None]
+        expected += [(site, run[0][1], run[0][0], end) for run, end in zip(runs, ends)]
+
+    store = run_dir(spark, "site_names")
+    assert names.site_name_history(spark, store).count() == 0
+    rng.shuffle(rows)
+    for upload in (2, 0, 1, 0):
+        part = [(s, n, t.isoformat()) for s, n, t in rows[upload::3]]
+        frame = spark.createDataFrame(part, "site_id string, site_name string, local_time string")
+        names.add_upload(frame, store, str(upload))
+    assert sorted(map(tuple, names.site_name_history(spark, store).collect()), key=lambda r: r[::2]) == expected
+
+
 def test_merged_moisture_ranges_are_near_the_exact_ones(spark):
     rng = random.Random(2)
     values = [round(rng.gauss(30, 8), 2) for _ in range(20_000)]

@@ -61,6 +61,7 @@ CASES = {
     "late_messages": quality.late_messages,
     "moisture_with_temperature": analysis.moisture_with_temperature,
     "alert_dry_spells": analysis.alert_dry_spells,
+    "site_name_history": analysis.site_name_history,
     "readings_drilldown": analysis.readings_drilldown,
 }
 
