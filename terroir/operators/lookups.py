@@ -254,7 +254,8 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
     Rejected requests and requests that match nothing give no rows. Routes
     match at one of three levels of exact keys: the site; the site and probe;
     the site, probe and unit. Each row is tagged once per level with that
-    level's keys, so one window keeps the newest ``n`` rows of every
+    level's keys, and only rows whose keys and day are asked for go on to be
+    shuffled and sorted. One window keeps the newest ``n`` rows of every
     (level, keys, day) (a per-task group limit before the shuffle) and one
     grouped count gives each group's days with their (capped) row counts as
     a small array, bounded by the calendar. A request walks its group's array
@@ -301,6 +302,9 @@ def answer_lookup_requests(requests: DataFrame, rows: DataFrame, n: int = DEFAUL
         *keep, F.coalesce(_day(F.col("date")), F.lit(_NULL_DAY)).alias("__day"), tag
     ).select("*", "__t.*").drop("__t")
     group = ["__level", "site_id", "__kp", "__ku"]
+    asked = reqs.groupBy(*group).agg(F.min("__lo").alias("__from"), F.max("__hi").alias("__to"))
+    same_keys = [tagged[c] == asked[c] for c in group]
+    tagged = tagged.join(asked, [*same_keys, F.col("__day").between(F.col("__from"), F.col("__to"))], "left_semi")
 
     w = Window.partitionBy(*group, "__day").orderBy(*newest_first())
     tops = tagged.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
