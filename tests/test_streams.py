@@ -10,13 +10,14 @@ from terroir.operators import insights as I
 from terroir.operators.metrics import build_sensor_data, with_depletion_rate
 from terroir.operators.envelope import flatten_envelope
 from terroir.operators.windows import tumbling_windows
+from terroir.plans import insights, streams
 from terroir.plans.streams import windows_from_sink
 from terroir.session import shared_dir
 from terroir.sources.sensor_table import read_sensor_table
 from terroir.streaming import jobs
 from terroir.streaming.common import drain
 from terroir.streaming.depletion import start_depletion
-from tests.messages import envelope, messages_frame
+from tests.messages import envelope, golden_messages, messages_frame
 
 FAR_FUTURE = "2100-01-01T00:00:00"
 
@@ -175,3 +176,12 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark):
     got = ingested_columns(flatten_envelope(read_messages(spark, f"{base}/out", fmt="text"), full=True))
     assert got.count() == readings.count()
     assert got.select("id").exceptAll(readings.select("id")).count() == 0
+
+
+def test_streams_read_a_table_of_several_files(spark):
+    folder = _fresh(spark)
+    golden_messages(spark).repartition(3).write.parquet(f"{folder}/sensor_messages.parquet")
+    assert streams.read_message_stream(spark, folder).count() == 9
+    found = streams.stream_alerts(spark, folder).select("id", "rule").collect()
+    assert found
+    assert sorted(found) == sorted(insights.alerts(spark, folder).select("id", "rule").collect())
