@@ -46,6 +46,16 @@ def test_write_messages_appends(spark):
     assert all(isinstance(json.loads(x), dict) for x in lines)
 
 
+def test_written_messages_are_compressed(spark):
+    path = f"{_fresh(spark)}/messages"
+    env = golden_messages(spark).select("value")
+    write_messages(env.crossJoin(spark.range(200)).select("value").coalesce(1), path)
+    written = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    text = env.agg(F.sum(F.octet_length("value"))).first()[0] * 200
+    assert written < text / 10
+    assert read_written_messages(spark, path).count() == 9 * 200
+
+
 def test_weather_merge_is_order_free(spark):
     calls = common.weather_calls(spark, data_dir("sf0.001")).cache()
     at_once = W.merge_weather_calls(spark, f"{_fresh(spark)}/dim", calls)
