@@ -14,6 +14,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terroir.session import default_parallelism
+
 PERIOD = 7
 ALPHAS = (0.1, 0.3, 0.5, 0.7)
 BETAS = (0.01, 0.05, 0.1)
@@ -77,6 +79,9 @@ def fit_series(series: DataFrame) -> DataFrame:
     """``ets_fit`` on series as ``daily_series`` returns them."""
     m = PERIOD
     series = series.withColumn("n", F.size("y")).where(F.col("n") >= 2 * m)
+    # Series are short but take long to fit. Spark sizes tasks by bytes and
+    # would put them all into one, unless their number is given.
+    series = series.repartition(4 * default_parallelism(series.sparkSession), "site_id")
     y = F.col("y")
     level0 = _mean(F.slice(y, 1, m))
     trend0 = (_mean(F.slice(y, m + 1, m)) - level0) / F.lit(float(m))

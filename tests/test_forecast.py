@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from terroir.operators import forecast as FC
 from terroir.operators import insights as I
@@ -89,3 +90,14 @@ def test_short_and_constant_series(spark):
     models = FC.ets_fit(daily)
     assert [r["site_id"] for r in models.collect()] == ["flat"]
     assert all(r["forecast"] == pytest.approx(25.0) for r in FC.ets_forecast(models).collect())
+
+
+def test_sites_are_fitted_in_several_tasks(spark):
+    days = F.explode(F.sequence(F.lit(0), F.lit(13)))
+    daily = spark.range(40).select(F.col("id").cast("string").alias("site_id"), days.alias("d")).select(
+        "site_id", F.date_add(F.lit("2024-01-01").cast("date"), F.col("d")).alias("date"),
+        (F.col("d") % 7 + 20.0).alias("mean_moisture"),
+    )
+    fitted = FC.ets_fit(daily).select("site_id", F.spark_partition_id().alias("task")).collect()
+    assert len(fitted) == 40
+    assert len({row["task"] for row in fitted}) > 4
