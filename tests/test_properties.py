@@ -72,7 +72,7 @@ def test_depletion_does_not_depend_on_bucket_size(spark, rows):
     df = spark.createDataFrame(rows, "site_id string, local_time string, id string, v double").withColumn(
         "soil_value", F.col("v").cast("string"))
     results = []
-    for chars in (1, 10, 13, 16, 100):
+    for chars in (1, 10, 13, 16, 100, None):
         out = lagged_difference(df, "v", ("site_id",), ("local_time", "id"), "rate", chars, ("soil_value",))
         results.append(Counter(canonical(tuple(r)) for r in out.select("site_id", "local_time", "id", "v", "rate").collect()))
     assert all(r == results[0] for r in results)

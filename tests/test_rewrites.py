@@ -118,3 +118,16 @@ def test_repeated_messages_pass_once_over_restarts(spark):
     land((24, "t", '{"a": 1}'), (3, "u", '{"a": 1}'), (0, "t", '{"late": 1}'))
     got = [(r["topic"], r["value"]) for r in spark.read.parquet(f"{run}/out").collect()]
     assert sorted(got) == [("t", '{"a": 1}'), ("t", '{"a":1}'), ("t", '{"late": 1}'), ("u", '{"a": 1}')]
+
+
+def test_a_finished_write_leaves_other_writers_alone(spark, tmp_path):
+    rows = build_sensor_data(golden_messages(spark)).cache()
+    path = str(tmp_path / "table")
+    append_sensor_data(rows.where("site_id = 'A'"), path, "a", rebalance=False)
+    # Made up for the test: what another writer has not committed yet.
+    unfinished = tmp_path / "table" / "log" / "_temporary" / "0" / "_temporary" / "part"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("unfinished")
+    append_sensor_data(rows.where("site_id = 'B'"), path, "b", rebalance=False)
+    assert unfinished.exists()
+    assert read_sensor_table(spark, path).count() == rows.count()

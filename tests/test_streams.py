@@ -185,3 +185,17 @@ def test_streams_read_a_table_of_several_files(spark):
     found = streams.stream_alerts(spark, folder).select("id", "rule").collect()
     assert found
     assert sorted(found) == sorted(insights.alerts(spark, folder).select("id", "rule").collect())
+
+
+def test_streams_side_by_side_store_every_message_once(spark):
+    base, started, want = _fresh(spark), [], None
+    for site in ("A", "B", "C"):
+        for day in (1, 2):
+            sent = made_up_messages(spark, day, 1, sites=(site,))
+            land(sent, f"{base}/{site}", f"f{day}", 1000 + day)
+            want = build_sensor_data(sent) if want is None else want.unionByName(build_sensor_data(sent))
+        started.append(jobs.start_sensor_stream(spark, f"{base}/{site}", f"{base}/table", f"{base}/ck/{site}"))
+    for query in started:
+        drain(query)
+    stored = read_sensor_table(spark, f"{base}/table")
+    assert stored.count() == want.count() > 0 and want.exceptAll(stored).count() == 0
