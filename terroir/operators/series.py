@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terroir.session import shuffle_partitions
+
 
 def _key_columns(names: Sequence[str]) -> dict[str, Column]:
     # Null keys form their own series: encode each key as a non-null
@@ -62,6 +64,9 @@ def lagged_difference(
     sort = [F.col(c).asc_nulls_first() for c in [*order, *tiebreak]]
 
     w = Window.partitionBy(*part).orderBy(*sort)
+    keyed = d
+    if not whole:
+        d = d.repartition(shuffle_partitions(df.sparkSession), *part)
     d = d.withColumn("__prev", F.lag(F.struct(F.col(value).alias("v")), 1).over(w))
 
     if whole:
@@ -73,7 +78,7 @@ def lagged_difference(
     # aggregate (each task ships one row per bucket), then the previous
     # bucket's last row by a window over this small table. This branch
     # reads only the ordering and value columns.
-    last = d.groupBy(*part).agg(
+    last = keyed.groupBy(*part).agg(
         F.max_by(F.struct(F.col(value).alias("v")), F.struct(*[F.col(c) for c in [*order, *tiebreak]])).alias("__last")
     )
     wb = Window.partitionBy(*key_names).orderBy(F.col("__b_null").desc(), F.col("__b").asc())

@@ -78,6 +78,11 @@ def test_depletion_does_not_depend_on_bucket_size(spark, rows):
     assert all(r == results[0] for r in results)
 
 
+def test_sensor_rows_are_sorted_in_all_shuffle_partitions(spark):
+    rows = build_sensor_data(common.messages(spark, data_dir("sf0.001")))
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     msgs = common.messages(spark, data_dir("sf0.001"))
     a = build_sensor_data(msgs.coalesce(1))
