@@ -42,6 +42,19 @@ def test_temperature_last_measured_at_the_site(spark):
                    ("m3", 33.0, 20.0, last), ("m4", 34.0, None, None), ("m5", 35.0, None, None)]
 
 
+def test_temperatures_are_found_in_one_scan_of_the_readings(spark):
+    path, key = f"{run_dir(spark, 'one_scan')}/readings", "spark.sql.adaptive.enabled"
+    readings(spark, ("m1", "A", "p", "2024-01-01T06:00:00", "31", "%VWC")).write.parquet(path)
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        frame = moisture_with_temperature(spark.read.schema(READINGS_SCHEMA).parquet(path))
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("FileScan") == 1
+
+
 def test_latest_value_equals_a_search_of_all_rows(spark):
     rng, start = random.Random(0), dt.datetime(2024, 1, 1)
     rows = [(i, rng.choice(["a", "b", None]), start + dt.timedelta(hours=rng.randrange(400)), None) for i in range(300)]
